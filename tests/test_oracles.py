@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from granary.plans import posts, ratings, words
+from granary.plans import baskets, graph, posts, ratings, words
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -30,6 +30,23 @@ CASES = {
     "train_test_split": (posts.train_test_split, posts.TRAIN_TEST_SPLIT_SQL),
     "dataset_counts": (posts.dataset_counts, posts.DATASET_COUNTS_SQL),
     "post_tf_idf": (posts.post_tf_idf, posts.POST_TF_IDF_SQL),
+    "order_lines_named": (baskets.order_lines_named, baskets.ORDER_LINES_NAMED_SQL),
+    "order_baskets": (baskets.order_baskets, baskets.ORDER_BASKETS_SQL),
+    "frequent_itemsets": (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
+    "association_rules": (baskets.association_rules, baskets.ASSOCIATION_RULES_SQL),
+    "basket_rule_mining": (baskets.basket_rule_mining, baskets.BASKET_RULE_MINING_SQL),
+    "route_vertices": (graph.route_vertices, graph.ROUTE_VERTICES_SQL),
+    "route_edges": (graph.route_edges, graph.ROUTE_EDGES_SQL),
+    "route_graph_size": (graph.route_graph_size, graph.ROUTE_GRAPH_SIZE_SQL),
+    "edges_at_city": (graph.edges_at_city, graph.EDGES_AT_CITY_SQL),
+    "city_degrees": (graph.city_degrees, graph.CITY_DEGREES_SQL),
+    "top_degree_cities": (graph.top_degree_cities, graph.TOP_DEGREE_CITIES_SQL),
+    "two_hop_paths": (graph.two_hop_paths, graph.TWO_HOP_PATHS_SQL),
+    "route_matches": (graph.route_matches, graph.ROUTE_MATCHES_SQL),
+    "city_pagerank": (graph.city_pagerank, graph.CITY_PAGERANK_SQL),
+    "city_pagerank_all_cities": (graph.city_pagerank_all_cities, graph.CITY_PAGERANK_ALL_CITIES_SQL),
+    "top_pagerank_cities": (graph.top_pagerank_cities, graph.TOP_PAGERANK_CITIES_SQL),
+    "flight_graph_report": (graph.flight_graph_report, graph.FLIGHT_GRAPH_REPORT_SQL),
 }
 
 
