@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from granary.plans import baskets, graph, posts, ratings, words
+from granary.plans import baskets, graph, posts, ratings, topics, words
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -47,6 +47,9 @@ CASES = {
     "city_pagerank_all_cities": (graph.city_pagerank_all_cities, graph.CITY_PAGERANK_ALL_CITIES_SQL),
     "top_pagerank_cities": (graph.top_pagerank_cities, graph.TOP_PAGERANK_CITIES_SQL),
     "flight_graph_report": (graph.flight_graph_report, graph.FLIGHT_GRAPH_REPORT_SQL),
+    "post_clause_tokens": (topics.post_clause_tokens, topics.POST_CLAUSE_TOKENS_SQL),
+    "topic_vocabulary": (topics.topic_vocabulary, topics.TOPIC_VOCABULARY_SQL),
+    "clause_count_vectors": (topics.clause_count_vectors, topics.CLAUSE_COUNT_VECTORS_SQL),
 }
 
 
