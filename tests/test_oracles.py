@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from granary.plans import baskets, graph, posts, ratings, topics, words
+from granary.plans import baskets, graph, posts, ratings, streams, topics, words
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -50,6 +50,13 @@ CASES = {
     "post_clause_tokens": (topics.post_clause_tokens, topics.POST_CLAUSE_TOKENS_SQL),
     "topic_vocabulary": (topics.topic_vocabulary, topics.TOPIC_VOCABULARY_SQL),
     "clause_count_vectors": (topics.clause_count_vectors, topics.CLAUSE_COUNT_VECTORS_SQL),
+    "lexicon_words": (streams.lexicon_words, streams.LEXICON_WORDS_SQL),
+    "lexicon_scores": (streams.lexicon_scores, streams.LEXICON_SCORES_SQL),
+    "normalized_post_words": (streams.normalized_post_words, streams.NORMALIZED_POST_WORDS_SQL),
+    "post_stream_filter": (streams.post_stream_filter, streams.POST_STREAM_FILTER_SQL),
+    "sentence_sentiment": (streams.sentence_sentiment, streams.SENTENCE_SENTIMENT_SQL),
+    "sentiment_messages": (streams.sentiment_messages, streams.SENTIMENT_MESSAGES_SQL),
+    "publish_post_sentiment": (streams.publish_post_sentiment, streams.PUBLISH_POST_SENTIMENT_SQL),
 }
 
 
