@@ -11,6 +11,12 @@ from pyspark.sql import types as T
 # Timestamp layout used for CSV exchange; keeps microseconds and the offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Read-side stand-in for an unquoted empty field.  The writer puts nulls as
+# nothing and empty strings as "", and the reader must keep them apart: an
+# unquoted empty field becomes this marker, which is then read as null, while
+# a quoted empty field stays the empty string.
+_NULL_MARKER = "\u0000"
+
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """One row (``value``) per line of a text file or folder of files; codecs by extension."""
@@ -30,6 +36,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
               .option("escape", escape).option("quote", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+              .option("nullValue", _NULL_MARKER).option("emptyValue", "")
               .option("mode", "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema)

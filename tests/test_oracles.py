@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from granary.plans import baskets, graph, posts, ratings, streams, topics, words
+from granary.plans import baskets, graph, ingest, posts, ratings, streams, topics, words
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = {
@@ -57,6 +57,7 @@ CASES = {
     "sentence_sentiment": (streams.sentence_sentiment, streams.SENTENCE_SENTIMENT_SQL),
     "sentiment_messages": (streams.sentiment_messages, streams.SENTIMENT_MESSAGES_SQL),
     "publish_post_sentiment": (streams.publish_post_sentiment, streams.PUBLISH_POST_SENTIMENT_SQL),
+    "posts_csv_round_trip": (ingest.posts_csv_round_trip, ingest.POSTS_CSV_ROUND_TRIP_SQL),
 }
 
 
