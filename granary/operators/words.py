@@ -72,7 +72,7 @@ def top_words_per_group(df: DataFrame, group: str, text: str, k: int = 20, min_l
     return ranked.select(group, F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
-def approx_distinct_words(df: DataFrame, text: str, rsd: float = 0.005, min_len: int = 6,
+def approx_distinct_words(df: DataFrame, text: str, rsd: float = 0.01, min_len: int = 6,
                           stop_words: Sequence[str] = LONG_STOP_WORDS) -> DataFrame:
     """``distinct_words``: HyperLogLog++ estimate of the number of distinct counted words.
 
@@ -127,7 +127,7 @@ def _frequent_summary(capacity: int):
     return run
 
 
-def approx_top_words(df: DataFrame, text: str, k: int = 20, capacity: int = 4096, min_len: int = 6,
+def approx_top_words(df: DataFrame, text: str, k: int = 20, capacity: int = 1024, min_len: int = 6,
                      stop_words: Sequence[str] = LONG_STOP_WORDS) -> DataFrame:
     """``word, n_estimate``: the ``k`` most frequent words in bounded memory per task.
 

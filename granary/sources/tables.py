@@ -84,6 +84,19 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the project's Parquet tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over the session's parallelism when its scan has
+    fewer partitions than that (a small file with one row group is read by a
+    single task).  Large inputs already arrive in many splits and are left
+    alone, so this never adds a shuffle of big data."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read one of the project's Parquet tables with its declared schema,
+    spread over the available cores when the file yields too few splits."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(df) if spread_small else df
