@@ -88,10 +88,21 @@ def top_rated(df: DataFrame, item: str = "movie_id", rating: str = "rating", k:
 
 
 def approx_distinct_raters(df: DataFrame, item: str = "movie_id", user: str = "user_id",
-                           rsd: float = 0.02) -> DataFrame:
-    """``item, raters``: HyperLogLog++ estimate of distinct users per item.
-
-    Each group keeps a fixed-size sketch, so a movie with a huge audience
-    costs the same memory as an obscure one.
+                           method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """``item, raters``: number of distinct users per item, as a double.
+
+    ``exact`` (default) is a two-phase distinct count: (item, user) pairs are
+    de-duplicated map-side, shuffled on the pair and counted per item, so no
+    task holds a whole audience and the answer has no error.  ``sketch``
+    keeps one HyperLogLog++ sketch per item instead; its buffer is fixed per
+    group (tens of kilobytes at tight ``rsd``), which pays off only for
+    items with very large audiences, and hash collisions make it miss a 5%
+    bound on groups of a handful of users.
     """
-    return df.groupBy(item).agg(F.approx_count_distinct(user, rsd).cast("double").alias("raters"))
+    if method == "sketch":
+        agg = F.approx_count_distinct(user, rsd)
+    elif method == "exact":
+        agg = F.count_distinct(user)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return df.where(F.col(user).isNotNull()).groupBy(item).agg(agg.cast("double").alias("raters"))
