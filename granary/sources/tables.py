@@ -95,8 +95,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read one of the project's Parquet tables with its declared schema,
-    spread over the available cores when the file yields too few splits."""
+# Tables whose rows are long text, where tokenizing dominates the cost, so a
+# scan with too few splits is worth spreading.  Light tables and inputs of
+# iterative model fits are left as they are: for them the extra exchange or
+# the extra tasks per iteration cost more than they save.
+SPREAD_TABLES = frozenset({"book_lines"})
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool | None = None) -> DataFrame:
+    """Read one of the project's Parquet tables with its declared schema.
+
+    ``spread_small`` (default: only for ``SPREAD_TABLES``) spreads a scan
+    with fewer splits than the session's parallelism over the cores."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if spread_small is None:
+        spread_small = name in SPREAD_TABLES
     return spread(df) if spread_small else df
