@@ -24,6 +24,12 @@ class Graph:
     vertices: DataFrame   # id
     edges: DataFrame      # src, dst, attributes
 
+    def checkpointed(self) -> "Graph":
+        """The same graph with both frames written once to the checkpoint folder,
+        for jobs that compute several statistics: the source table is then
+        scanned and de-duplicated once instead of once per statistic."""
+        return Graph(self.vertices.checkpoint(eager=True), self.edges.checkpoint(eager=True))
+
 
 def graph_edges(df: DataFrame, src: str, dst: str, attrs: dict[str, str] | None = None) -> DataFrame:
     """Distinct edge rows ``src, dst, <attrs>``; ``attrs`` maps output name to input column.

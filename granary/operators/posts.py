@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.scores import score_labels
-from granary.functions.text import strip_punctuation, tokenize_whitespace
+from granary.functions.text import lexicon_tokens, mentions_any, strip_punctuation, tokenize_whitespace
 
 
 def select_labeled_text(df: DataFrame, group: str = "airline", label: str = "airline_sentiment",
@@ -68,3 +68,14 @@ def clean_text(df: DataFrame, text: str = "text", out: str = "clean_text") -> Da
 def whitespace_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
     """Adds the cleaned, lower-cased text split at each whitespace character."""
     return df.withColumn(out, tokenize_whitespace(strip_punctuation(text)))
+
+
+def filter_language(df: DataFrame, lang_col: str = "lang", lang: str = "en") -> DataFrame:
+    """Rows whose language tag equals ``lang`` exactly (no detection; null and other cases are out)."""
+    return df.where(F.col(lang_col) == lang)
+
+
+def filter_keywords(df: DataFrame, text: str = "text", keywords: tuple[str, ...] = ("flight",)) -> DataFrame:
+    """Rows whose text holds a keyword as a whole, case-insensitive token (runs
+    of letters, digits and apostrophes); a multi-word keyword needs all its words."""
+    return df.where(mentions_any(lexicon_tokens(text), list(keywords)))

@@ -63,10 +63,17 @@ def vocabulary_terms(vocab: DataFrame, max_vocabulary: int = MAX_VOCABULARY) ->
     return [r["term"] for r in vocab.orderBy("term_id").select("term").collect()]
 
 
+def count_vectors(docs: DataFrame, terms: list[str], tokens: str = "tokens", out: str = "features") -> DataFrame:
+    """Adds one sparse count vector per document over ``terms`` (index = position
+    in the list); tokens outside the vocabulary are ignored, empty documents
+    get an empty vector."""
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol=out)
+    return vectorizer.transform(docs)
+
+
 def fit_topics(docs: DataFrame, terms: list[str], k: int = 3, max_iter: int = 10, seed: int = 104729):
     """LDA by expectation-maximisation over count vectors of ``terms``."""
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    vectors = vectorizer.transform(docs).select("features")
+    vectors = count_vectors(docs, terms).select("features")
     return LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(vectors)
 
 
@@ -78,3 +85,32 @@ def describe_topics(model, vocab: DataFrame, n: int = 10) -> DataFrame:
                        F.col("col.termIndices").alias("term_id"), F.col("col.termWeights").alias("weight"))
     return (vocab.select("term_id", "term").join(F.broadcast(flat), "term_id")
             .select("topic", "rank", "term", "weight"))
+
+
+def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_terms: int = 10, drop_top: int = 20,
+                         seed: int = 104729, keep: tuple[str, ...] = ("side", "airline", "tweet_id"),
+                         text: str = "text") -> DataFrame:
+    """One topic model per side of a frame tagged with ``side`` (for example
+    the rows of the best and the worst group): clause documents, a
+    vocabulary without each side's ``drop_top`` most frequent terms, LDA and
+    the ``n_terms`` heaviest terms of every topic.
+
+    Returns ``side, <group>, topic, rank, term, weight`` with ``<group>`` the
+    second ``keep`` column.  Each side is modelled separately; the side list
+    (at most a handful of rows) is the only thing collected besides the
+    model's own vocabulary."""
+    group = keep[1]
+    docs = clause_documents(rows, text, keep).checkpoint(eager=True)
+    vocab = build_vocabulary(docs, "side", drop_top).checkpoint(eager=True)
+    sides = [(r["side"], r[group]) for r in docs.select("side", group).distinct().orderBy("side").collect()]
+    if not sides:
+        raise ValueError("no rows to model: the frame has no side")
+    out = None
+    for side, name in sides:
+        side_vocab = vocab.where(F.col("side") == side)
+        model = fit_topics(docs.where(F.col("side") == side), vocabulary_terms(side_vocab), k, max_iter, seed)
+        topics = describe_topics(model, side_vocab, n_terms).select(
+            F.lit(side).alias("side"), F.lit(name).alias(group), "topic", "rank", "term", "weight")
+        topics = topics.checkpoint(eager=True)
+        out = topics if out is None else out.unionByName(topics)
+    return out

@@ -53,24 +53,18 @@ def tree_grid_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_classifier_job(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
-    """Train and tune both classifiers, score them on the test set and write a
-    text report (row counts, then each metric as a percentage with two
-    decimals) under ``out_dir/report``.  Returns ``model, metric, value``."""
-    counts = C.dataset_counts(posts).first()
-    prepared = C.prepare_posts(posts)
-    results = []
-    for name, tuned in (("logistic_regression", C.train_logistic(prepared)),
-                        ("decision_tree", C.train_tree(prepared))):
+    """Train and tune both classifiers, score them on the test set, persist
+    the models under ``out_dir/<model>`` and write a text report (row counts,
+    then each metric as a percentage with two decimals) under
+    ``out_dir/report``.  Returns ``model, metric, value``."""
+    counts, metrics, models = C.classification_report(posts)
+    for name, tuned in models.items():
         C.save_model(tuned, f"{out_dir}/{name}")
-        metrics = C.classification_metrics(C.predict(tuned, prepared.test)).first()
-        for metric in ("accuracy", "weighted_f1", "weighted_precision", "weighted_recall"):
-            results.append((name, metric, float(metrics[metric] if metrics[metric] is not None else 0.0)))
-    report = spark.createDataFrame(results, "model string, metric string, value double")
-    lines = [f"{k}: {counts[k]}" for k in ("raw_rows", "nonnull_rows", "train_rows", "test_rows")]
-    lines += [f"{m} {k}: {v * 100:.2f}%" for m, k, v in results]
+    rows = [tuple(r) for r in metrics.collect()]
+    lines = C.report_lines(counts, rows)
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite") \
         .text(f"{out_dir}/report")
-    return report
+    return metrics
 
 
 def sentiment_classifier_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -168,7 +168,9 @@ def top_pagerank_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 def flight_graph_report_job(g: G.Graph, city: str | None = None,
                             route: tuple[str, str, str] | None = None) -> DataFrame:
     """``metric, subject, value`` rows: size, one city's edges, a route's
-    matches, top degrees and the ten highest PageRanks."""
+    matches, top degrees and the ten highest PageRanks.  The graph is
+    materialized once and every statistic reads that copy."""
+    g = g.checkpointed()
     city = city if city is not None else G.busiest_vertex(g)
     route = route or G.busiest_route(g)
     size = G.graph_size(g)

@@ -71,23 +71,12 @@ def extreme_topics_job(spark: SparkSession, posts_by_side: DataFrame, out_dir: s
     """Fit one LDA model per side over its clause documents and write each
     side's topics as header CSV under ``out_dir/<side>``.  Returns
     ``side, airline, topic, rank, term, weight``."""
-    docs = TP.clause_documents(posts_by_side, keep=("side", "airline", "tweet_id")).checkpoint(eager=True)
-    vocab = TP.build_vocabulary(docs).checkpoint(eager=True)
-    sides = [(r["side"], r["airline"]) for r in docs.select("side", "airline").distinct().orderBy("side").collect()]
-    results = None
-    for side, airline in sides:
-        side_docs = docs.where(F.col("side") == side)
-        side_vocab = vocab.where(F.col("side") == side)
-        terms = TP.vocabulary_terms(side_vocab)
-        model = TP.fit_topics(side_docs, terms, k=k, max_iter=max_iter, seed=seed)
-        topics = TP.describe_topics(model, side_vocab, n_terms).select(
-            F.lit(side).alias("side"), F.lit(airline).alias("airline"), "topic", "rank", "term", "weight")
-        topics = topics.checkpoint(eager=True)
-        write_csv(topics, f"{out_dir}/{side}", mode="overwrite")
-        results = topics if results is None else results.unionByName(topics)
-    if results is None:
+    if posts_by_side.select("side").limit(1).count() == 0:
         raise ValueError("no airline has a mean score, so there is no best or worst side to model")
-    return results
+    topics = TP.extreme_group_topics(posts_by_side, k=k, max_iter=max_iter, n_terms=n_terms, seed=seed)
+    for side in [r["side"] for r in topics.select("side").distinct().collect()]:
+        write_csv(topics.where(F.col("side") == side), f"{out_dir}/{side}", mode="overwrite")
+    return topics
 
 
 def airline_extreme_topics(spark: SparkSession, base_dir: str) -> DataFrame:

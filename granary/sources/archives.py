@@ -271,3 +271,16 @@ def fetch_urls(manifest: DataFrame, url_col: str = "url", partitions: int | None
     if partitions:
         urls = urls.repartition(partitions)
     return urls.mapInArrow(_fetch_batches, FETCH_SCHEMA)
+
+
+def decompress_files(spark, path: str, out: str | None = None) -> DataFrame:
+    """``file, line`` for every line of the text files under ``path``: Spark's
+    text source picks the codec by extension (``.bz2`` and ``.gz`` included,
+    ``.bz2`` splittable across tasks) and ``file`` is the file name without
+    its compression suffix.  With ``out`` the lines are also landed as plain
+    text under ``out/file=<name>/``.  Lines are split at line feeds only."""
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(landed_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("line")))
+    if out is not None:
+        lines.write.mode("overwrite").partitionBy("file").option("lineSep", "\n").text(out)
+    return lines

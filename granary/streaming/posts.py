@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from granary.functions.text import lexicon_tokens, mentions_any, split_on_space
+from granary.functions.text import split_on_space
+from granary.operators.posts import filter_keywords, filter_language
 from granary.operators.sentiment import sentence_scores, to_messages
 
 DEFAULT_KEYWORDS = ("flight",)
@@ -39,7 +40,7 @@ def filter_posts(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS, lang
                  text: str = "text", lang_col: str = "lang") -> DataFrame:
     """Posts whose language tag is exactly ``lang`` and that contain a keyword
     as a whole, case-insensitive token; adds ``words`` (split at single spaces)."""
-    kept = df.where((F.col(lang_col) == lang) & mentions_any(lexicon_tokens(text), list(keywords)))
+    kept = filter_keywords(filter_language(df, lang_col, lang), text, tuple(keywords))
     return kept.withColumn("words", split_on_space(text))
 
 

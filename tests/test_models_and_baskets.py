@@ -135,3 +135,27 @@ def test_empty_vocabulary_fails_clearly(spark):
     docs = TP.clause_documents(df, keep=("side", "airline", "tweet_id"))
     with pytest.raises(ValueError, match="empty topic vocabulary"):
         TP.vocabulary_terms(TP.build_vocabulary(docs))
+
+
+def test_hashed_and_indexed_features(spark):
+    df = spark.createDataFrame([(1, "neg", "The flight was LATE, late!"), (2, "pos", "great crew"),
+                                (3, "neg", "lost bags")], "tweet_id long, label string, text string")
+    indexed, labels = C.index_labels(df, "label")
+    assert labels == ["neg", "pos"]
+    feats = C.hashed_tf(indexed, "text", num_features=1 << 10)
+    sums = {r.tweet_id: int(sum(r.features.values)) for r in feats.collect()}
+    assert sums == {1: 3, 2: 2, 3: 2}
+
+
+def test_count_vectors_ignore_unknown_terms(spark):
+    from granary.operators import topics as TP
+
+    docs = spark.createDataFrame([(["alpha", "beta", "alpha", "zzz"],), ([],)], "tokens array<string>")
+    vecs = [r.features for r in TP.count_vectors(docs, ["alpha", "beta"]).collect()]
+    assert vecs[0].toArray().tolist() == [2.0, 1.0] and vecs[1].numNonzeros() == 0
+
+
+def test_report_lines_format():
+    lines = C.report_lines({"raw_rows": 5, "nonnull_rows": 4, "train_rows": 3, "test_rows": 1},
+                           [("logistic_regression", "accuracy", 0.123456)])
+    assert lines[-1] == "logistic_regression accuracy: 12.35%" and lines[0] == "raw_rows: 5"

@@ -153,3 +153,24 @@ def test_ingested_words_match_python_model(spark, sf_dir):
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r.word, r.n) for r in PI.ingested_top_words(spark, sf_dir).collect()]
     assert got == expected
+
+
+def test_decompress_files_on_disk(spark):
+    d = tempfile.mkdtemp(prefix="granary-files-")
+    src = os.path.join(d, "in")
+    os.makedirs(src)
+    # Invented prose lines, compressed two ways and plain.
+    with open(os.path.join(src, "a.txt.bz2"), "wb") as f:
+        f.write(bz2.compress(b"However, Sherlock's reasoning--SHOULD persist.\nsherlock couldn't reason\n"))
+    with open(os.path.join(src, "b.txt.gz"), "wb") as f:
+        f.write(gzip.compress(b"one\ntwo\nthree"))
+    with open(os.path.join(src, "c.txt"), "wb") as f:
+        f.write(b"plain\r\n")
+    lines = A.decompress_files(spark, src, os.path.join(d, "out"))
+    got = sorted((r.file, r.line) for r in lines.collect())
+    assert got == sorted([("a.txt", "However, Sherlock's reasoning--SHOULD persist."),
+                          ("a.txt", "sherlock couldn't reason"), ("b.txt", "one"), ("b.txt", "two"),
+                          ("b.txt", "three"), ("c.txt", "plain\r")])
+    landed = spark.read.option("lineSep", "\n").text(os.path.join(d, "out"))
+    assert landed.where(F.col("file") == "b.txt").count() == 3
+    assert os.path.exists(os.path.join(src, "a.txt.bz2"))
