@@ -133,7 +133,7 @@ def find_route(g: Graph, a: str, b: str, c: str, attrs: Sequence[str] = ("src_ai
     return left.join(right, "_mid").drop("_mid")
 
 
-def pagerank(g: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_every: int = 5,
+def pagerank(g: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_every: int = 2,
              partitions: int | None = None) -> DataFrame:
     """``id, pagerank`` by the fixed-iteration recurrence
 
