@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.text import TRIM_CHARS, trim_whitespace
+from granary.functions.text import trim_whitespace
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -23,15 +23,12 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 HEADER_FIRST_FIELD = "userId"
 
 
-# A field separator: a comma with the white space around it, so splitting
-# the trimmed line on it yields fields that are already trimmed.
-_FIELD_SEPARATOR = "[" + TRIM_CHARS + "]*,[" + TRIM_CHARS + "]*"
-
-
 def split_rating_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``fields``: the trimmed line split at commas, each field trimmed.
-    One regex split (code-generated) instead of a per-field lambda."""
-    return lines.withColumn("fields", F.split(trim_whitespace(line), _FIELD_SEPARATOR))
+    Splitting on the single comma takes Java's non-regex fast path, which
+    measured faster than one regex split that also swallows the spaces."""
+    fields = F.transform(F.split(trim_whitespace(line), ","), lambda f: trim_whitespace(f))
+    return lines.withColumn("fields", fields)
 
 
 def _classified(lines: DataFrame, line: str = "line") -> DataFrame:
