@@ -135,13 +135,15 @@ def approx_top_words(df: DataFrame, text: str, k: int = 20, capacity: int = 1024
     merges them; every word occurring more than ``N / (capacity + 1)`` times
     is guaranteed to survive as a candidate.  Pass 2 counts only the
     candidates (a semi-join against at most ``capacity`` words, broadcast).
+    The merged summary (at most ``capacity`` rows per task) is checkpointed so
+    the summary pass runs once.
     When the ``k``-th candidate count clears that bound the answer is
     certified exact; otherwise the operator falls back to an exact count, so
     the result is always the true top ``k``.
     """
     occ = word_occurrences(df, text, min_len, stop_words).select("word")
     summaries = occ.mapInArrow(_frequent_summary(capacity), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
+    merged = summaries.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
     total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     candidates = (merged.where(F.col("word").isNotNull())
                   .orderBy(F.col("n").desc(), F.col("word")).limit(capacity).select("word"))
