@@ -96,3 +96,16 @@ def test_approx_distinct_within_tolerance(spark, sf_dir):
         T.F.countDistinct("user_id").alias("c")).collect()}
     assert set(raters) == set(exact_r)
     assert all(abs(raters[m] - c) <= 0.05 * c for m, c in exact_r.items())
+
+
+def test_column_functions_stay_in_the_jvm(spark):
+    from granary.functions import scores as SC
+
+    df = spark.createDataFrame([("a, b. C!", [1, 2], ["x"])], "t string, c array<int>, i array<string>")
+    out = df.select(T.tokenize_words("t"), T.tokenize_whitespace("t"), T.split_clauses("t"), T.tokenize_alpha("t"),
+                    T.split_on_space("t"), T.lexicon_tokens("t"), T.split_sentences("t"), T.strip_punctuation("t"),
+                    T.normalize_words(T.split_on_space("t")), SC.score_labels(T.F.lit("neutral")),
+                    SC.list_message("c"), SC.format_itemset("i"), SC.format_rule("i", "i"),
+                    SC.sentiment_bucket(T.F.lit(3)))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
