@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.scores import format_itemset, format_rule
+from granary.session import cut_lineage
 
 
 def attach_item_names(lines: DataFrame, items: DataFrame, key: str = "product_id",
@@ -65,7 +66,7 @@ def mine_baskets(baskets: DataFrame, min_support: float = 0.01,
                  min_confidence: float = 0.22) -> tuple[DataFrame, DataFrame]:
     """Itemsets and rules from one FP-growth run: the itemsets are checkpointed
     (written once to the checkpoint folder) and the rules derived from them."""
-    itemsets = frequent_itemsets(baskets, min_support).checkpoint(eager=True)
+    itemsets = cut_lineage(frequent_itemsets(baskets, min_support))
     return itemsets, rules_from_itemsets(itemsets, min_confidence)
 
 

@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.session import cut_lineage
+
 
 @dataclass
 class Graph:
@@ -28,7 +30,7 @@ class Graph:
         """The same graph with both frames written once to the checkpoint folder,
         for jobs that compute several statistics: the source table is then
         scanned and de-duplicated once instead of once per statistic."""
-        return Graph(self.vertices.checkpoint(eager=True), self.edges.checkpoint(eager=True))
+        return Graph(cut_lineage(self.vertices), cut_lineage(self.edges))
 
 
 def graph_edges(df: DataFrame, src: str, dst: str, attrs: dict[str, str] | None = None) -> DataFrame:
@@ -164,7 +166,7 @@ def pagerank(g: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_eve
                      .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
                              .alias("r")))
             if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
-                ranks = ranks.checkpoint(eager=True)
+                ranks = cut_lineage(ranks)
         stats = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("total")).first()
     finally:
         weights.unpersist()

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import cut_lineage
+
 _LOCAL_BITS = 33
 
 
@@ -27,7 +29,7 @@ def sequence_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + list(order)
     ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = cut_lineage(ordered.withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.select("*", F.shiftright("_mid", _LOCAL_BITS).alias("_task"),
                            (F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)).alias("_local"))
     per_task = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.text import split_clauses, tokenize_alpha
 from granary.operators.ranking import sequence_within_groups
+from granary.session import cut_lineage
 
 MAX_VOCABULARY = 1 << 21
 
@@ -100,8 +101,8 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
     (at most a handful of rows) is the only thing collected besides the
     model's own vocabulary."""
     group = keep[1]
-    docs = clause_documents(rows, text, keep).checkpoint(eager=True)
-    vocab = build_vocabulary(docs, "side", drop_top).checkpoint(eager=True)
+    docs = cut_lineage(clause_documents(rows, text, keep))
+    vocab = cut_lineage(build_vocabulary(docs, "side", drop_top))
     sides = [(r["side"], r[group]) for r in docs.select("side", group).distinct().orderBy("side").collect()]
     if not sides:
         raise ValueError("no rows to model: the frame has no side")
@@ -111,6 +112,6 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
         model = fit_topics(docs.where(F.col("side") == side), vocabulary_terms(side_vocab), k, max_iter, seed)
         topics = describe_topics(model, side_vocab, n_terms).select(
             F.lit(side).alias("side"), F.lit(name).alias(group), "topic", "rank", "term", "weight")
-        topics = topics.checkpoint(eager=True)
+        topics = cut_lineage(topics)
         out = topics if out is None else out.unionByName(topics)
     return out

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import LONG_STOP_WORDS, is_counted_word, raw_words, tokenize_words
+from granary.session import cut_lineage
 
 
 def word_occurrences(df: DataFrame, text: str | Column, min_len: int = 6,
@@ -143,7 +144,7 @@ def approx_top_words(df: DataFrame, text: str, k: int = 20, capacity: int = 1024
     """
     occ = word_occurrences(df, text, min_len, stop_words).select("word")
     summaries = occ.mapInArrow(_frequent_summary(capacity), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n")).checkpoint(eager=True)
+    merged = cut_lineage(summaries.groupBy("word").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
     candidates = (merged.where(F.col("word").isNotNull())
                   .orderBy(F.col("n").desc(), F.col("word")).limit(capacity).select("word"))

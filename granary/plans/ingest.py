@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import words as W
-from granary.session import fresh_work_dir
+from granary.session import cut_lineage, fresh_work_dir
 from granary.sources import archives as A
 from granary.sources.files import read_csv, write_csv
 from granary.sources.tables import SCHEMAS, read_table
@@ -37,7 +37,7 @@ def land_compressed_job(files: DataFrame, out_dir: str) -> DataFrame:
     ``out_dir/status`` and return ``file_id, file, line_no, line``.  The lines
     are checkpointed once so landing and the returned frame share one
     decompression.  Inputs are left as they are."""
-    lines = A.decompress_text(files).checkpoint(eager=True)
+    lines = cut_lineage(A.decompress_text(files))
     A.land_text(lines, f"{out_dir}/landed")
     fetch_status(files).write.mode("overwrite").parquet(f"{out_dir}/status")
     return lines
@@ -51,7 +51,7 @@ def land_compressed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def unzip_job(files: DataFrame, out_dir: str) -> DataFrame:
     """Expand every ZIP archive into member rows; unreadable archives are
     written to ``out_dir/unreadable`` and give no members."""
-    entries = A.expand_zip_entries(files).checkpoint(eager=True)
+    entries = cut_lineage(A.expand_zip_entries(files))
     (entries.where(F.col("error").isNotNull()).select("file_id", "archive", "error")
      .write.mode("overwrite").parquet(f"{out_dir}/unreadable"))
     return (entries.where(F.col("error").isNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.operators import ratings as R
-from granary.session import fresh_work_dir
+from granary.session import cut_lineage, fresh_work_dir
 from granary.sources.files import write_text
 from granary.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def top_rated_movies_job(spark: SparkSession, lines: DataFrame, out_dir: str, k:
     and write the ``k`` highest means as ``movie<TAB>mean`` lines under
     ``out_dir/report``.  Returns ``movie_id, mean_rating, n``."""
     R.quarantine_ratings(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    top = R.top_rated(R.parse_ratings(lines), k=k).checkpoint(eager=True)
+    top = cut_lineage(R.top_rated(R.parse_ratings(lines), k=k))
     write_text(top, f"{out_dir}/report", ["movie_id", "mean_rating"], single_file=True)
     return top
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import topics as TP
 from granary.plans.posts import _SCORED_CTE, extreme_airline_posts_frame
-from granary.session import fresh_work_dir
+from granary.session import cut_lineage, fresh_work_dir
 from granary.sources.files import write_csv
 
 WS = "[ \\t\\n\\v\\f\\r]"
@@ -62,7 +62,7 @@ def topic_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def clause_count_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form term counts of every clause against its side's vocabulary."""
     docs = clause_docs(spark, base_dir)
-    docs = docs.checkpoint(eager=True)
+    docs = cut_lineage(docs)
     return TP.count_vectors_long(docs, TP.build_vocabulary(docs))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import words as W
-from granary.session import fresh_work_dir
+from granary.session import cut_lineage, fresh_work_dir
 from granary.sources.files import read_lines, write_text
 from granary.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def top_words_report_job(spark: SparkSession, lines: DataFrame, out_dir: str, te
     The top-k result is checkpointed so the report and the returned frame
     come from one computation.
     """
-    top = W.top_words(lines, text, k).checkpoint(eager=True)
+    top = cut_lineage(W.top_words(lines, text, k))
     write_text(top, out_dir, ["word", "n"], single_file=True)
     return top
 

@@ -64,3 +64,11 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df):
+    """``df.checkpoint()`` into the session's checkpoint folder (set up by
+    ``checkpoint_root`` when missing in local mode).  The written copy survives
+    executor loss and ends the lineage, unlike a local checkpoint."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

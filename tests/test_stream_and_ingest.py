@@ -174,3 +174,21 @@ def test_decompress_files_on_disk(spark):
     landed = spark.read.option("lineSep", "\n").text(os.path.join(d, "out"))
     assert landed.where(F.col("file") == "b.txt").count() == 3
     assert os.path.exists(os.path.join(src, "a.txt.bz2"))
+
+
+def test_text_folder_report_round_trip(spark):
+    from granary.plans import words as PW
+
+    d = tempfile.mkdtemp(prefix="granary-report-")
+    src = os.path.join(d, "books")
+    os.makedirs(src)
+    # Invented prose lines, one plain and one compressed file.
+    with open(os.path.join(src, "one.txt"), "w") as f:
+        f.write("However, Sherlock's reasoning--SHOULD persist.\n")
+    with open(os.path.join(src, "two.txt.bz2"), "wb") as f:
+        f.write(bz2.compress(b"sherlock couldn't reason; 1234567 e-mail@example\n"))
+    out = os.path.join(d, "report")
+    top = PW.top_words_of_text_folder(spark, src, out)
+    back = [(r.key, int(r.value)) for r in PW.read_report(spark, out).collect()]
+    assert back == [tuple(r) for r in top.collect()]
+    assert back[0] == ("sherlock", 2) and len(back) == 7
