@@ -147,13 +147,18 @@ def sentiment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_post_sentiment_job(spark: SparkSession, stream: DataFrame, words: DataFrame, sink: str,
-                               checkpoint: str, trigger: str = "5 seconds") -> DataFrame:
-    """Publish messages for everything available, stop, and return what the sink holds."""
-    sets = S.lexicon_sets(words)
+                               checkpoint: str, trigger: str = "5 seconds",
+                               max_inline_words: int = S.MAX_INLINE_WORDS) -> DataFrame:
+    """Publish messages for everything available, stop, and return what the sink holds.
+
+    A lexicon up to the inline bound is compiled into the streaming query;
+    a larger one is joined per micro-batch instead."""
+    sets = S.lexicon_sets(words, max_inline_words)
     if sets is None:
-        raise ValueError("lexicon too large to inline into a streaming query")
-    query = ST.publish_sentiment(stream, *sets, sink=sink, checkpoint=checkpoint, trigger=trigger,
-                                 sink_format="json")
+        query = ST.publish_sentiment_by_join(stream, words, sink, checkpoint, trigger=trigger)
+    else:
+        query = ST.publish_sentiment(stream, *sets, sink=sink, checkpoint=checkpoint, trigger=trigger,
+                                     sink_format="json")
     try:
         query.processAllAvailable()
     finally:

@@ -73,6 +73,23 @@ def publish_sentiment(stream: DataFrame, positive: list[str], negative: list[str
     return writer.format(sink_format).start(sink)
 
 
+def publish_sentiment_by_join(stream: DataFrame, words: DataFrame, sink: str, checkpoint: str,
+                              trigger: str = "5 seconds", sink_format: str = "json") -> StreamingQuery:
+    """Like ``publish_sentiment`` for lexicons too large to inline: each
+    micro-batch is scored as a batch frame (tokens joined to the lexicon
+    table) and written to ``sink/batch_id=<n>``.  A batch that is replayed
+    after a failure overwrites its own folder, so the output holds every
+    finished batch exactly once."""
+    from granary.operators.sentiment import sentence_scores_by_join
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        messages = to_messages(sentence_scores_by_join(batch, "text", words))
+        messages.write.mode("overwrite").format(sink_format).save(f"{sink}/batch_id={batch_id}")
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
+            .foreachBatch(write_batch).start())
+
+
 def drain(stream: DataFrame, sink: str, checkpoint: str, sink_format: str = "parquet") -> DataFrame:
     """Run a streaming frame over everything available now into a file sink
     and return the sink as a batch frame."""

@@ -192,3 +192,23 @@ def test_text_folder_report_round_trip(spark):
     back = [(r.key, int(r.value)) for r in PW.read_report(spark, out).collect()]
     assert back == [tuple(r) for r in top.collect()]
     assert back[0] == ("sherlock", 2) and len(back) == 7
+
+
+def test_large_lexicon_path_publishes_the_same(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="granary-stream-join-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    shutil.copy(os.path.join(sf_dir, "post_stream.parquet"), os.path.join(src, "part-0.parquet"))
+    words = PS.lexicon(spark, sf_dir)
+
+    def run(limit, name):
+        stream = ST.filter_posts(ST.post_source(spark, src, SCHEMAS["post_stream"]))
+        out = PS.publish_post_sentiment_job(spark, stream, words, os.path.join(work, name, "sink"),
+                                            os.path.join(work, name, "ckpt"), trigger="1 second",
+                                            max_inline_words=limit)
+        return sorted(r.value for r in out.collect())
+
+    inline = run(S.MAX_INLINE_WORDS, "inline")
+    joined = run(0, "joined")
+    assert inline == joined and len(joined) > 0
+    assert run(0, "joined") == joined
