@@ -15,7 +15,7 @@ from granary.sources.tables import read_table
 PUNCT_SQL = "'!\"#$%&''()*+,-./:;<=>?@[\\]^_`{|}~'"
 SCORE_SQL = ("CASE airline_sentiment WHEN 'negative' THEN 1.0 WHEN 'neutral' THEN 2.5 WHEN 'positive' THEN 5.0 "
              "ELSE TRY_CAST(airline_sentiment AS DOUBLE) END")
-_SCORED_CTE = f"""
+SCORED_POSTS_CTE = f"""
 scored AS (SELECT tweet_id, airline, {SCORE_SQL} AS score, text FROM airline_posts WHERE text IS NOT NULL),
 means AS (SELECT airline, avg(score) AS mean_score, count(score)::BIGINT AS n FROM scored GROUP BY airline),
 sides AS (
@@ -28,10 +28,10 @@ sides AS (
 """
 
 LABELED_POSTS_SQL = "SELECT tweet_id, airline, airline_sentiment, text FROM airline_posts WHERE text IS NOT NULL"
-POST_SENTIMENT_SCORES_SQL = "WITH " + _SCORED_CTE + "SELECT tweet_id, airline, score FROM scored"
-AIRLINE_MEAN_SCORES_SQL = "WITH " + _SCORED_CTE + "SELECT airline, mean_score, n FROM means"
-BEST_WORST_AIRLINES_SQL = "WITH " + _SCORED_CTE + "SELECT side, airline, mean_score FROM sides"
-EXTREME_AIRLINE_POSTS_SQL = "WITH " + _SCORED_CTE + """
+POST_SENTIMENT_SCORES_SQL = "WITH " + SCORED_POSTS_CTE + "SELECT tweet_id, airline, score FROM scored"
+AIRLINE_MEAN_SCORES_SQL = "WITH " + SCORED_POSTS_CTE + "SELECT airline, mean_score, n FROM means"
+BEST_WORST_AIRLINES_SQL = "WITH " + SCORED_POSTS_CTE + "SELECT side, airline, mean_score FROM sides"
+EXTREME_AIRLINE_POSTS_SQL = "WITH " + SCORED_POSTS_CTE + """
 SELECT s.side, p.tweet_id, p.airline, p.score, p.text FROM scored p JOIN sides s ON p.airline = s.airline
 """
 CLEAN_POST_TEXT_SQL = (f"SELECT tweet_id, translate(text, {PUNCT_SQL}, '') AS clean_text "

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import topics as TP
-from granary.plans.posts import _SCORED_CTE, extreme_airline_posts_frame
+from granary.plans.posts import SCORED_POSTS_CTE, extreme_airline_posts_frame
 from granary.session import cut_lineage, fresh_work_dir
 from granary.sources.files import write_csv
 
 WS = "[ \\t\\n\\v\\f\\r]"
 # DuckDB: clauses of the extreme airlines' posts, one row per clause.
-_CLAUSES_CTE = _SCORED_CTE + f""",
+_CLAUSES_CTE = SCORED_POSTS_CTE + f""",
 ext AS MATERIALIZED (SELECT row_number() OVER () AS rid, s.side, p.tweet_id, p.text
                      FROM scored p JOIN sides s ON p.airline = s.airline),
 stripped AS (SELECT rid, side, tweet_id, regexp_replace(text, ',+$', '') AS t FROM ext),

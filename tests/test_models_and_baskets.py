@@ -159,3 +159,14 @@ def test_report_lines_format():
     lines = C.report_lines({"raw_rows": 5, "nonnull_rows": 4, "train_rows": 3, "test_rows": 1},
                            [("logistic_regression", "accuracy", 0.123456)])
     assert lines[-1] == "logistic_regression accuracy: 12.35%" and lines[0] == "raw_rows: 5"
+
+
+def test_hashed_logistic_model_keeps_the_floor(spark, sf_dir):
+    from granary.plans import classify as PC
+
+    prepared = PC.prepared_posts(spark, sf_dir)
+    tuned = C.train_logistic(prepared, hashed_features=1 << 12)
+    pred = C.predict(tuned, prepared.test)
+    majority = prepared.train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    share = prepared.test.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
+    assert C.classification_metrics(pred).first().accuracy >= share - 0.02
