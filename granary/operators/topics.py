@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.text import split_clauses, tokenize_alpha
 from granary.operators.ranking import sequence_within_groups
-from granary.session import cut_lineage
+from granary.session import cut_lineage, run_concurrently
 
 MAX_VOCABULARY = 1 << 21
 
@@ -99,19 +99,23 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
     Returns ``side, <group>, topic, rank, term, weight`` with ``<group>`` the
     second ``keep`` column.  Each side is modelled separately; the side list
     (at most a handful of rows) is the only thing collected besides the
-    model's own vocabulary."""
+    model's own vocabulary.  Sides are fitted from separate threads, so their
+    jobs run side by side."""
     group = keep[1]
     docs = cut_lineage(clause_documents(rows, text, keep))
     vocab = cut_lineage(build_vocabulary(docs, "side", drop_top))
     sides = [(r["side"], r[group]) for r in docs.select("side", group).distinct().orderBy("side").collect()]
     if not sides:
         raise ValueError("no rows to model: the frame has no side")
-    out = None
-    for side, name in sides:
+    def model_side(side: str, name: str) -> DataFrame:
         side_vocab = vocab.where(F.col("side") == side)
         model = fit_topics(docs.where(F.col("side") == side), vocabulary_terms(side_vocab), k, max_iter, seed)
         topics = describe_topics(model, side_vocab, n_terms).select(
             F.lit(side).alias("side"), F.lit(name).alias(group), "topic", "rank", "term", "weight")
-        topics = cut_lineage(topics)
-        out = topics if out is None else out.unionByName(topics)
+        return cut_lineage(topics)
+
+    fitted = run_concurrently({side: (lambda s=side, n=name: model_side(s, n)) for side, name in sides})
+    out = None
+    for side, _ in sides:
+        out = fitted[side] if out is None else out.unionByName(fitted[side])
     return out

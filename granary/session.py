@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -72,3 +74,14 @@ def cut_lineage(df):
     executor loss and ends the lineage, unlike a local checkpoint."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions (for example two model fits) from
+    separate threads so their jobs share the cluster instead of queueing;
+    returns each task's result by name and re-raises the first failure."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
