@@ -45,6 +45,11 @@ SELECT movie_id, sum(rating) / count(rating) AS mean_rating, count(rating)::BIGI
 
 TOP_RATED_MOVIES_SQL = MOVIE_MEAN_RATINGS_SQL + " ORDER BY mean_rating DESC, movie_id LIMIT 20"
 
+# Distinct raters are counted exactly, so the exact SQL count is the expected estimate.
+DISTINCT_RATERS_SQL = "WITH " + _FIELDS_CTE + """
+SELECT movie_id, count(DISTINCT user_id)::DOUBLE AS raters FROM v GROUP BY movie_id
+"""
+
 
 def rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rating_lines")

@@ -167,8 +167,12 @@ def publish_post_sentiment_job(spark: SparkSession, stream: DataFrame, words: Da
 
 
 def publish_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry job: stream the posts, score sentences and publish one message per kept post."""
+    """Entry job: stream the posts, score sentences and publish one message per kept post.
+
+    The source takes one file per micro-batch, oldest first, so posts that
+    arrive as a sequence of files are published in arrival order."""
     work = fresh_work_dir(spark, "publish_post_sentiment")
-    stream = ST.filter_posts(post_stream(spark, base_dir))
+    source = ST.post_source(spark, base_dir, SCHEMAS["post_stream"], glob=POST_GLOB, max_files_per_trigger=1)
+    stream = ST.filter_posts(source)
     return publish_post_sentiment_job(spark, stream, lexicon(spark, base_dir), f"{work}/messages",
                                       f"{work}/checkpoint")

@@ -40,6 +40,11 @@ TOP_WORDS_SQL = "WITH " + _WORDS_CTE + """
 SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word ORDER BY n DESC, word LIMIT 20
 """
 
+# The bounded-memory top 20 returns exact counts (certified, or computed exactly when the certificate fails).
+APPROX_TOP_WORDS_SQL = "WITH " + _WORDS_CTE + """
+SELECT word, count(*)::DOUBLE AS n_estimate FROM words GROUP BY word ORDER BY count(*) DESC, word LIMIT 20
+"""
+
 BOOK_LINE_TOKENS_SQL = "WITH " + _WORDS_CTE + """
 SELECT b.line_id,
        coalesce((SELECT list(w.word ORDER BY w.pos) FROM words w WHERE w.line_id = b.line_id), []) AS tokens

@@ -11,6 +11,8 @@ from tests.conftest import duck, rows_of, sql_rows
 CASES = {
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
     "top_words_report": (words.top_words_report, words.TOP_WORDS_SQL),
+    "approx_top_words": (words.approx_top_words, words.APPROX_TOP_WORDS_SQL),
+    "approx_distinct_raters_per_movie": (ratings.approx_distinct_raters_per_movie, ratings.DISTINCT_RATERS_SQL),
     "book_line_tokens": (words.book_line_tokens, words.BOOK_LINE_TOKENS_SQL),
     "top_words_per_book": (words.top_words_per_book, words.TOP_WORDS_PER_BOOK_SQL),
     "parse_rating_lines": (ratings.parse_rating_lines, ratings.PARSE_RATING_LINES_SQL),
