@@ -59,3 +59,45 @@ def test_tokenizers_match_models(spark, batch):
         assert r.lx == model_lexicon(s)
         assert r.sp == java_split(s, " ")
         assert r.pu == "".join(c for c in s if c not in T.ASCII_PUNCTUATION)
+
+
+def brute_force_itemsets(baskets: list[set[str]], min_support: float) -> dict[tuple[str, ...], int]:
+    import math
+    from itertools import combinations
+
+    need = math.ceil(min_support * len(baskets))
+    items = sorted(set().union(*baskets))
+    out = {}
+    for size in range(1, len(items) + 1):
+        found = False
+        for combo in combinations(items, size):
+            n = sum(1 for b in baskets if set(combo) <= b)
+            if n >= need:
+                out[combo] = n
+                found = True
+        if not found:
+            break
+    return out
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.sets(st.sampled_from("abcdefg"), min_size=1, max_size=5), min_size=8, max_size=25),
+       st.sampled_from([0.2, 0.3, 0.5]))
+def test_itemsets_and_rules_match_brute_force(spark, baskets, min_support):
+    from granary.operators import baskets as B
+
+    df = spark.createDataFrame([(i, sorted(b)) for i, b in enumerate(baskets)], "order_id long, items array<string>")
+    itemsets, rules = B.mine_baskets(df, min_support, 0.22)
+    want = brute_force_itemsets(baskets, min_support)
+    assert {tuple(r["items"]): r["freq"] for r in itemsets.collect()} == want
+    want_rules = {}
+    for s, n in want.items():
+        if len(s) < 2:
+            continue
+        for y in s:
+            x = tuple(i for i in s if i != y)
+            conf = n / want[x]
+            if conf >= 0.22:
+                want_rules[(x, (y,))] = round(conf, 9)
+    got_rules = {(tuple(r.antecedent), tuple(r.consequent)): round(r.confidence, 9) for r in rules.collect()}
+    assert got_rules == want_rules
