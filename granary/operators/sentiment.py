@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from granary.functions.scores import lexicon_class, list_message, sentiment_bucket
 from granary.functions.text import lexicon_tokens, split_sentences
 from granary.operators.lexicon import word_values
+from granary.session import cut_lineage
 
 MAX_INLINE_WORDS = 100_000
 
@@ -49,8 +50,11 @@ def sentence_scores(text: Column | str, positive: list[str], negative: list[str]
 
 
 def sentence_scores_by_join(df: DataFrame, text: str, words: DataFrame, out: str = "scores") -> DataFrame:
-    """Adds ``out`` like ``sentence_scores`` for lexicons of any size (batch frames)."""
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    """Adds ``out`` like ``sentence_scores`` for lexicons of any size (batch frames).
+
+    Rows get an id and are checkpointed first: the scores are re-attached by
+    that id, so both sides of the join must read the same copy of the ids."""
+    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     sentences = rows.select("_row", F.posexplode(split_sentences(text)).alias("_sno", "_sentence"))
     occ = sentences.select("_row", "_sno", F.explode_outer(lexicon_tokens("_sentence")).alias("word"))
     summed = (occ.join(word_values(words), "word", "left")
