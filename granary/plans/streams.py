@@ -85,7 +85,7 @@ def lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.lexicon_words(read_table(spark, base_dir, "lexicon_lines"))
 
 
-def post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def _post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post table as a streaming frame."""
     return ST.post_source(spark, base_dir, SCHEMAS["post_stream"], glob=POST_GLOB)
 
@@ -114,7 +114,7 @@ def _drain(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
 
 def post_stream_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """English posts mentioning a keyword, with their words, over the whole stream."""
-    kept = ST.filter_posts(post_stream(spark, base_dir)).select("post_id", "text", "words")
+    kept = ST.filter_posts(_post_stream(spark, base_dir)).select("post_id", "text", "words")
     return _drain(spark, kept, "post_stream_filter")
 
 
@@ -122,7 +122,7 @@ def _scored_stream(spark: SparkSession, base_dir: str) -> DataFrame | None:
     sets = S.lexicon_sets(lexicon(spark, base_dir))
     if sets is None:
         return None
-    return ST.score_posts(ST.filter_posts(post_stream(spark, base_dir)), *sets)
+    return ST.score_posts(ST.filter_posts(_post_stream(spark, base_dir)), *sets)
 
 
 def _scored_batch(spark: SparkSession, base_dir: str) -> DataFrame:
