@@ -8,7 +8,6 @@ frame reads that landing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from granary.functions.text import normalize_words, split_on_space
 from granary.operators import lexicon as L
