@@ -35,6 +35,20 @@ def post_source(spark: SparkSession, path: str, schema: T.StructType, file_forma
     return reader.load(path)
 
 
+def kafka_post_source(spark: SparkSession, servers: str, topic: str, schema: T.StructType,
+                      starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
+    """A streaming frame of posts published to a Kafka topic as JSON values
+    (needs the Spark Kafka connector on the classpath); columns follow ``schema``."""
+    from pyspark.sql import functions as F
+
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    return raw.select(F.from_json(F.col("value").cast("string"), schema).alias("post")).select("post.*")
+
+
 def filter_posts(df: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS, lang: str = "en",
                  text: str = "text", lang_col: str = "lang") -> DataFrame:
     """Posts whose language tag is exactly ``lang`` and that contain a keyword
