@@ -170,3 +170,23 @@ def test_hashed_logistic_model_keeps_the_floor(spark, sf_dir):
     majority = prepared.train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     share = prepared.test.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
     assert C.classification_metrics(pred).first().accuracy >= share - 0.02
+
+
+def test_separable_classes_reach_full_accuracy(spark):
+    import random
+
+    rng = random.Random(11)
+    filler = ["gate", "seat", "crew", "bags", "time", "snack"]
+    rows = []
+    for i in range(400):
+        label = ["negative", "neutral", "positive"][i % 3]
+        marker = {"negative": "awful", "neutral": "okay", "positive": "superb"}[label]
+        # Invented posts whose class is given away by one marker word.
+        words = [marker] * 3 + rng.sample(filler, 3)
+        rng.shuffle(words)
+        rows.append((10_000 + i, "A", label, " ".join(words)))
+    df = spark.createDataFrame(rows, "tweet_id long, airline string, airline_sentiment string, text string")
+    prepared = C.prepare_posts(df)
+    for tuned in (C.train_logistic(prepared), C.train_tree(prepared), C.train_tree(prepared, hashed_features=None)):
+        acc = C.classification_metrics(C.predict(tuned, prepared.test)).first().accuracy
+        assert acc == 1.0
