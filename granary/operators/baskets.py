@@ -32,10 +32,17 @@ def build_baskets(named: DataFrame, basket: str = "order_id", item: str = "produ
             .groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("items")))
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, partitions: int | None = None) -> DataFrame:
     """``items, freq``: every itemset in at least ``ceil(min_support * baskets)``
-    baskets, items sorted ascending."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support).fit(baskets.select("items"))
+    baskets, items sorted ascending.
+
+    FP-growth grows its conditional trees in ``partitions`` groups (default:
+    the baskets' partitions, at least the session's parallelism), so a small
+    basket table with many frequent sets is not mined, and its output not
+    expanded into rules, by a single task."""
+    spark = baskets.sparkSession
+    parts = partitions or max(baskets.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    model = FPGrowth(itemsCol="items", minSupport=min_support, numPartitions=parts).fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
 
