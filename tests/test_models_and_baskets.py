@@ -190,3 +190,21 @@ def test_separable_classes_reach_full_accuracy(spark):
     for tuned in (C.train_logistic(prepared), C.train_tree(prepared), C.train_tree(prepared, hashed_features=None)):
         acc = C.classification_metrics(C.predict(tuned, prepared.test)).first().accuracy
         assert acc == 1.0
+
+
+def test_saved_model_keeps_its_settings(spark, sf_dir):
+    import json
+    import os
+    import tempfile
+
+    from pyspark.ml.classification import DecisionTreeClassificationModel
+
+    from granary.plans import classify as PC
+
+    tuned = C.train_tree(PC.prepared_posts(spark, sf_dir))
+    path = os.path.join(tempfile.mkdtemp(prefix="granary-model-"), "tree")
+    C.save_model(tuned, path)
+    settings = json.loads(spark.read.text(os.path.join(path, "settings")).first().value)
+    assert settings["chosen"]["maxDepth"] in (2, 4) and len(settings["cv_weighted_f1"]) == 2
+    loaded = DecisionTreeClassificationModel.load(os.path.join(path, "model"))
+    assert loaded.getMaxDepth() == settings["chosen"]["maxDepth"]
