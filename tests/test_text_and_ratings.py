@@ -109,3 +109,15 @@ def test_column_functions_stay_in_the_jvm(spark):
                     SC.sentiment_bucket(T.F.lit(3)))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_min_vote_leaderboard_and_unkeyed_split(spark):
+    from granary.operators import classify as C
+
+    rows = [(1, "1,a,5.0"), (2, "2,b,4.0"), (3, "3,b,4.5"), (4, "4,c,3.0"), (5, "5,c,2.0")]
+    parsed = R.parse_ratings(spark.createDataFrame(rows, "line_id long, line string"))
+    assert [r.movie_id for r in R.top_rated(parsed, min_count=2).collect()] == ["b", "c"]
+    df = spark.range(1000).withColumnRenamed("id", "tweet_id")
+    train, test = C.split_train_test(df, key=None)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "tweet_id").count() == 0
