@@ -212,3 +212,33 @@ def test_large_lexicon_path_publishes_the_same(spark, sf_dir):
     joined = run(0, "joined")
     assert inline == joined and len(joined) > 0
     assert run(0, "joined") == joined
+
+
+def test_remaining_paths(spark, sf_dir):
+    from granary.functions.text import remove_stop_words
+    from granary.operators import classify as C
+    from granary.operators import ratings as R
+    from granary.plans import classify as PC
+    from granary.plans import ratings as PR
+    from granary.sources.files import read_csv, write_csv
+
+    df = spark.createDataFrame([(["a", "the", "b", "the"],)], "t array<string>")
+    assert df.select(remove_stop_words("t", ["the"]).alias("k")).first().k == ["a", "b"]
+
+    prepared = PC.prepared_posts(spark, sf_dir)
+    tuned = C.train_tree(prepared, max_rows=200)
+    assert C.predict(tuned, prepared.test).count() == prepared.test.count()
+
+    sketch = R.approx_distinct_raters(PR.parse_rating_lines(spark, sf_dir), method="sketch")
+    assert sketch.count() == PR.movie_mean_ratings(spark, sf_dir).count()
+
+    work = tempfile.mkdtemp(prefix="granary-misc-")
+    stream = ST.read_post_stream(spark, sf_dir, SCHEMAS["post_stream"], ["flight"], glob="post_stream.parquet")
+    drained = ST.drain(stream.select("post_id", "text", "words"), os.path.join(work, "out"),
+                       os.path.join(work, "ckpt"))
+    assert drained.count() == PS.post_stream_filter(spark, sf_dir).count() > 0
+
+    small = spark.createDataFrame([(1, 2.5, "x")], "a long, b double, c string")
+    write_csv(small, os.path.join(work, "csv"), mode="overwrite")
+    inferred = read_csv(spark, os.path.join(work, "csv"), infer=True)
+    assert dict(inferred.dtypes) == {"a": "int", "b": "double", "c": "string"}
