@@ -11,8 +11,9 @@ The join is exact: it finds every pair whose similarity reaches the threshold.
    are dealt into more than k / 2 partitions, so linked sets differ by one
    shingle at most in one of them.  Each partition is cut in three, and each
    subset of two parts is a signature: one of them is the same in both sets.
-4. Within a signature all sets are first compared with the most typical one.
-   Only sets that this leaves in different components are compared directly.
+4. Within a signature all sets are compared with the most typical one, the
+   hub, and not with each other.  What differs from the hub then tells which
+   of the sets that this leaves apart may still be linked.
 """
 
 from __future__ import annotations
@@ -133,23 +134,55 @@ def _signed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(run, "signature bigint, key bigint")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the pairs (a, b) that reach the threshold, by their whole sets."""
-    over, under = threshold.numerator, threshold.denominator
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whole sets of the pairs (key, hub) held against each other.
 
+    Adds n and hub_n (sizes), common (size of the intersection) and extra
+    (the shingles of key that hub lacks).
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            sizes, extras = [], []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(under * common >= over * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                extras.append(np.setdiff1d(x, y, assume_unique=True))
+                sizes.append((len(x), len(y), len(x) - len(extras[-1])))
+            n, hub_n, common = np.array(sizes, np.int64).reshape(-1, 3).T
+            yield pa.record_batch([batch["key"], batch["hub"], n, hub_n, common, pa.array(extras, pa.list_(pa.int64()))],
+                                  names=["key", "hub", "n", "hub_n", "common", "extra"])
 
     side = lambda key, value: sets.select(F.col("key").alias(key), F.col("shingles").alias(value))
-    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-            .mapInArrow(run, "a bigint, b bigint"))
+    return (pairs.join(side("key", "x"), "key").join(side("hub", "y"), "hub").select("key", "hub", "x", "y").mapInArrow(
+        run, "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<bigint>"))
+
+
+def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs (key, hub) that may be linked although a hub did not join them.
+
+    Both sets of such a pair were compared with one hub, and one of them is in
+    another component than the hub.  Either they share a shingle that the hub
+    lacks, or their intersection lies within the hub; then it is no larger
+    than what either has in common with the hub, which bounds the sizes that
+    can still reach the threshold.
+    """
+    p, q = threshold.numerator, threshold.denominator
+    component = lambda node: found.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+    around = stored(compared.join(component("key"), "key", "left").join(component("hub"), "hub", "left").select(
+        "hub", "key", "n", "common", "extra", F.coalesce("key_component", "key").alias("component"),
+        (F.coalesce("key_component", "key") != F.coalesce("hub_component", "hub")).alias("outside")), "compared")
+    outside = around.where("outside").select(
+        "hub", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("common").alias("other_common"),
+        F.col("extra").alias("other_extra"), F.col("component").alias("other_component"))
+    by_shingle = around.select("hub", "key", "component", F.explode("extra").alias("shingle")).join(
+        outside.select("hub", "other", "other_component", F.explode("other_extra").alias("shingle")), ["hub", "shingle"])
+    least, most = f"(other_n * {p} + {q - 1}) div {q}", f"other_common * {p + q} div {p} - other_n"
+    by_size = around.select("hub", "key", "component", "n", "common").join(
+        outside.where(f"{least} <= {most}").select(
+            "hub", "other", "other_component", "other_n", F.expr(f"explode(sequence({least}, {most}))").alias("n")),
+        ["hub", "n"]).where(f"common * {p + q} >= (n + other_n) * {p}")
+    either = [df.where("component != other_component").select(
+        F.greatest("key", "other").alias("key"), F.least("key", "other").alias("hub")) for df in (by_shingle, by_size)]
+    return either[0].union(either[1]).distinct()
 
 
 def linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -161,21 +194,14 @@ def linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     typical = members.groupBy("key").agg(F.sum("n").alias("weight"))
     hubs = (members.join(typical, "key").groupBy("signature")
             .agg(F.max(F.struct("weight", "key"))["key"].alias("hub")))
-    pairs = stored(members.join(hubs, "signature").where("key != hub").select(
-        F.greatest("key", "hub").alias("a"), F.least("key", "hub").alias("b")).distinct(), "pairs")
-    links = stored(_links(pairs, sets, threshold), "links")
-    found = connected_components(links)
-
-    placed = members.join(found, members["key"] == found["node"], "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("component"))
-    mixed = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("signature"))
-    placed = stored(placed.join(mixed, "signature", "left_semi"), "signatures")
-    other = placed.select("signature", F.col("key").alias("b"), F.col("component").alias("other"))
-    rest = placed.withColumnRenamed("key", "a").join(other, "signature").where("component < other").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = stored(_links(rest, sets, threshold), "links")
-    return found if more.isEmpty() else connected_components(links.union(more))
+    pairs = members.join(hubs, "signature").where("key != hub").select("key", "hub").distinct()
+    compared = stored(_compared(pairs, sets), "compared")
+    p, q = threshold.numerator, threshold.denominator
+    linked = lambda df: df.where(f"common * {p + q} >= (n + hub_n) * {p}").select(
+        F.col("key").alias("a"), F.col("hub").alias("b"))
+    found = connected_components(linked(compared))
+    more = stored(linked(_compared(_left_over(compared, found, threshold), sets)), "links")
+    return found if more.isEmpty() else connected_components(linked(compared).union(more))
 
 
 def near_copies(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
