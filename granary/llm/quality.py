@@ -137,6 +137,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def learn(features: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> QuadraticDiscriminant | None:
+    """Fit to the (doc_id, quality) labels of the documents that aren't held out."""
+    train = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
+        F.col("doc_id").cast("long"), F.col("quality").alias("label"))
+    return fit(features.join(train, "doc_id"), shrinkage)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> DataFrame:
     """Score (doc_id, text) after learning from (doc_id, quality).
 
@@ -146,9 +153,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
     other.  Without labels of both kinds every score is 0.5.
     """
     features = stored(text_features(docs), "quality-features")
-    train = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
-        F.col("doc_id").cast("long"), F.col("quality").alias("label"))
-    model = fit(features.join(train, "doc_id"), shrinkage)
+    model = learn(features, labels, shrinkage)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +166,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> DataFrame:
+    """The rows of docs, with all columns, whose text scores 0.5 or more.
+
+    Each text is scored where it stands, so no text is shuffled.  Without
+    labels of both kinds all rows stay.
+    """
+    model = learn(text_features(texts(docs)), labels, shrinkage)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(statistics(batch["text"])) >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema) if model else docs
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality scores of all documents."""
     return score_quality(texts(read(spark, base_dir, "documents")), read(spark, base_dir, "labels"))

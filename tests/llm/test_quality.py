@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from granary.llm.documents import texts
-from granary.llm.quality import document_quality, score_quality
+from granary.llm.quality import document_quality, drop_low_quality, score_quality
 
 
 def test_held_out_accuracy(spark, sf_dir):
@@ -30,6 +30,7 @@ def test_held_out_labels_change_nothing(spark, odd_docs):
     by_id = lambda df: {r.doc_id: round(r.score, 9) for r in df.collect()}
     assert by_id(score_quality(docs, wrong)) == by_id(scored)
     assert {r.doc_id: r.predicted for r in scored.collect()} == {r[0]: r[2] for r in rows}
+    assert sorted(map(tuple, drop_low_quality(docs, docs).collect())) == [r for r in rows if r[2] == 1]
 
 
 def test_odd_rows(odd_docs, no_docs, spark):
@@ -37,3 +38,4 @@ def test_odd_rows(odd_docs, no_docs, spark):
     got = score_quality(texts(odd_docs), labels).collect()
     assert len(got) == 10 and {(r.score, r.predicted) for r in got} == {(0.5, 1)}
     assert score_quality(texts(no_docs), labels).count() == 0
+    assert drop_low_quality(odd_docs, labels).count() == 10
