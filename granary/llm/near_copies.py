@@ -34,6 +34,9 @@ from granary.llm.shingles import mix, shingle_sets
 #: Shingles whose two lowest bits are zero are counted first.
 FIRST_MASK = np.uint64(3)
 
+#: Bits of the filter that picks texts by their keys: 8 MB at any table size.
+FILTER_BITS = 1 << 26
+
 
 def _keyed_sets(column: pa.Array, size: int) -> tuple[list[int], list[np.ndarray]]:
     sets = list(shingle_sets(column, size))
@@ -83,14 +86,36 @@ def _other_shingles(sets: DataFrame) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(run, "shingle bigint, key bigint")
 
 
-def _sets_of(docs: DataFrame, size: int) -> DataFrame:
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every key has its bit set."""
+    bit = f"(pmod(key, {FILTER_BITS}) + 1)"  # positions count from 1
+    rows = keys.groupBy(F.expr(f"bitmap_bucket_number({bit})").alias("part")).agg(
+        F.expr(f"bitmap_construct_agg(bitmap_bit_position({bit}))").alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in rows:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """key and shingles (64-bit hashes, sorted) of the given keys.
+
+    A bitmap of the keys turns most texts away where they are read, so that
+    texts are not shuffled; the join removes what it lets through by chance.
+    """
+    wanted = _key_filter(keys)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sets = _keyed_sets(batch["text"], size)
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
+            found = list(zip(*_keyed_sets(batch["text"], size)))
+            bits = np.array([key for key, _ in found], np.int64) % FILTER_BITS
+            passed = (wanted[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
+            found = {key: x.tobytes() for (key, x), ok in zip(found, passed) if ok}
+            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["key", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "key bigint, shingles binary")
+    return (docs.select("text").mapInArrow(run, "key bigint, shingles binary")
+            .join(keys.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
 
 def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -105,7 +130,7 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         # Sets of sizes a and b that reach the threshold differ in at most
         # (1 - t) / (1 + t) * (a + b) shingles.
         k = int((1 - threshold) / (1 + threshold) * 2 * top)
-        spare = 2 + k // 32
+        spare = 2 + k // 12
         parts = k // 2 + 1 + spare
         cell = mix(shingles ^ np.uint64(number * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
         place = ((cell >> np.uint64(40)) % np.uint64(parts)).astype(np.int64) * 3 + (cell % np.uint64(3)).astype(np.int64)
@@ -115,12 +140,13 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         thirds = (sums[filled[1:]] - sums[filled[:-1]]).reshape(parts, 3)
         counts = np.diff(filled).reshape(parts, 3)
         subset = thirds.sum(axis=1, dtype=np.uint64)[:, None] - thirds
-        empty = counts.sum(axis=1)[:, None] == counts
+        filled_by = counts.sum(axis=1)[:, None] - counts
         label = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(number << 40)
-        # Linked sets agree on a subset in more than `spare` partitions.  If no
-        # more than that have an empty subset, one with shingles is among them.
-        needless = empty if empty.any(axis=1).sum() <= spare else np.zeros_like(empty)
-        found.append(mix(subset + mix(label))[~needless])
+        # Linked sets agree on a subset in more than `spare` partitions.  Thin
+        # subsets, which many sets share by chance, can go as long as no more
+        # partitions than that have any: a fuller one is among those agreed on.
+        least = next((n for n in (3, 2, 1) if (filled_by < n).any(axis=1).sum() <= spare), 0)
+        found.append(mix(subset + mix(label))[filled_by >= least])
     return np.concatenate(found)
 
 
@@ -134,19 +160,26 @@ def _signed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(run, "signature bigint, key bigint")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Whole sets of the pairs (key, hub) held against each other.
 
-    Adds n and hub_n (sizes), common (size of the intersection) and extra
-    (the shingles of key that hub lacks).
+    Adds n and hub_n (sizes), common (size of the intersection) and extra:
+    the first shingles of key that hub lacks, as many as ``_left_over`` needs.
     """
+    p, q = threshold.numerator, threshold.denominator
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, extras = [], []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                extras.append(np.setdiff1d(x, y, assume_unique=True))
-                sizes.append((len(x), len(y), len(x) - len(extras[-1])))
+                extra = np.setdiff1d(x, y, assume_unique=True)
+                common = len(x) - len(extra)
+                sizes.append((len(x), len(y), common))
+                # A set linked with x has t * len(x) of its shingles, and no
+                # more than `common` of those in the hub.  All but one less
+                # than the rest can be left out of the search for a shared one.
+                extras.append(extra[:len(extra) + 1 - max(1, -(-p * len(x) // q) - common)])
             n, hub_n, common = np.array(sizes, np.int64).reshape(-1, 3).T
             yield pa.record_batch([batch["key"], batch["hub"], n, hub_n, common, pa.array(extras, pa.list_(pa.int64()))],
                                   names=["key", "hub", "n", "hub_n", "common", "extra"])
@@ -195,12 +228,12 @@ def linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     hubs = (members.join(typical, "key").groupBy("signature")
             .agg(F.max(F.struct("weight", "key"))["key"].alias("hub")))
     pairs = members.join(hubs, "signature").where("key != hub").select("key", "hub").distinct()
-    compared = stored(_compared(pairs, sets), "compared")
+    compared = stored(_compared(pairs, sets, threshold), "compared")
     p, q = threshold.numerator, threshold.denominator
     linked = lambda df: df.where(f"common * {p + q} >= (n + hub_n) * {p}").select(
         F.col("key").alias("a"), F.col("hub").alias("b"))
     found = connected_components(linked(compared))
-    more = stored(linked(_compared(_left_over(compared, found, threshold), sets)), "links")
+    more = stored(linked(_compared(_left_over(compared, found, threshold), sets, threshold)), "links")
     return found if more.isEmpty() else connected_components(linked(compared).union(more))
 
 
@@ -220,13 +253,11 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4
     own = _own_shingles(_first_shingles(docs, size))
     may_miss = 1 - threshold
     enough = f"own * {may_miss.denominator} <= n * {may_miss.numerator}"
-    left = (keys.where("n > 0").groupBy("key").agg(F.min("n").alias("n"), F.min("doc_id").alias("first_doc"))
+    left = (keys.where("n > 0").select("key", "n").distinct()
             .join(own, "key", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(enough))
     left = stored(left, "shingle-sets")
-    some = left.select("first_doc").distinct()
-    sets = stored(_sets_of(docs.join(some, docs["doc_id"].eqNullSafe(some["first_doc"]), "left_semi"), size)
-                  .dropDuplicates(["key"]), "shingle-sets")
-    own = _own_shingles(_other_shingles(sets.join(left, "key", "left_semi"))).withColumnRenamed("own", "more")
+    sets = stored(_sets_of(docs, left, size), "shingle-sets")
+    own = _own_shingles(_other_shingles(sets)).withColumnRenamed("own", "more")
     left = left.join(own, "key", "left").withColumn("own", F.col("own") + F.coalesce("more", F.lit(0))).where(enough)
     sets = stored(sets.join(left, "key", "left_semi"), "shingle-sets")
     found = linked_sets(sets, threshold).select(F.col("node").alias("key"), "component")
