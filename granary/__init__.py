@@ -9,7 +9,7 @@ Layout:
 - ``granary.operators``: ``DataFrame -> DataFrame`` operators that know nothing
   about where their input comes from.
 - ``granary.sources``: readers and writers (text, CSV, compressed files, ZIP
-  archives, URL fetching).
+  archives).
 - ``granary.streaming``: Structured Streaming sources and publishers.
 - ``granary.plans``: end-to-end jobs bound to the project's tables; each takes
   ``(spark, base_dir)`` and returns a DataFrame.

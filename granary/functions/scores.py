@@ -14,14 +14,14 @@ def _col(c: Column | str) -> Column:
 
 
 def score_labels(label: Column | str, mapping: dict[str, float] | None = None) -> Column:
-    """Map label names to scores; a numeric string gives its value, anything else null."""
+    """Map label names to scores; a plain decimal number gives its value, anything else null."""
     mapping = LABEL_SCORES if mapping is None else mapping
     lab = _col(label)
     expr = None
     for name, value in mapping.items():
         expr = (F.when(lab == name, F.lit(float(value))) if expr is None
                 else expr.when(lab == name, F.lit(float(value))))
-    numeric = lab.try_cast("double")
+    numeric = F.when(lab.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), lab.try_cast("double"))
     return numeric if expr is None else expr.otherwise(numeric)
 
 

@@ -37,11 +37,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, partitions:
     baskets, items sorted ascending.
 
     FP-growth grows its conditional trees in ``partitions`` groups (default:
-    the baskets' partitions, at least the session's parallelism), so a small
+    the session's shuffle partitions), so a small
     basket table with many frequent sets is not mined, and its output not
     expanded into rules, by a single task."""
     spark = baskets.sparkSession
-    parts = partitions or max(baskets.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, numPartitions=parts).fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 

@@ -2,68 +2,36 @@
 
 A sentence's class is ``2 + clamp(score, -2, 2)`` where the score is +1 per
 positive and -1 per negative token; classes 0-1 map to 0, 2 to 3 and 3-4 to 5.
-
-``sentence_scores`` embeds the word lists as hash-set literals, so scoring is
-a narrow, per-row expression with no shuffle, usable directly on a stream.
-It is only used for lexicons up to ``max_inline_words`` (checked on the
-driver); ``sentence_scores_by_join`` is the way beyond that, joining
-exploded tokens to the lexicon table and re-assembling sentences in order.
+Tokens are joined with the lexicon, so its size does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.scores import lexicon_class, list_message, sentiment_bucket
 from granary.functions.text import lexicon_tokens, split_sentences
 from granary.operators.lexicon import word_values
-from granary.session import cut_lineage
-
-MAX_INLINE_WORDS = 100_000
-
-
-def lexicon_sets(words: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> tuple[list[str], list[str]] | None:
-    """Positive and negative word lists for inlining, or None when the lexicon is too big."""
-    n = words.count()
-    if n > max_inline_words:
-        return None
-    rows = word_values(words).collect()
-    positive = sorted(r["word"] for r in rows if r["value"] > 0)
-    negative = sorted(r["word"] for r in rows if r["value"] < 0)
-    return positive, negative
-
-
-def token_score(tokens: Column, positive: list[str], negative: list[str]) -> Column:
-    """+1 per positive token, -1 per negative token (positive wins for words on both lists)."""
-    pos = positive or ["\u0000"]
-    neg = negative or ["\u0000"]
-    return F.aggregate(tokens, F.lit(0),
-                       lambda acc, t: acc + F.when(t.isin(pos), F.lit(1)).when(t.isin(neg), F.lit(-1))
-                       .otherwise(F.lit(0)))
-
-
-def sentence_scores(text: Column | str, positive: list[str], negative: list[str]) -> Column:
-    """``array<int>``: the mapped class of every sentence, in order."""
-    return F.transform(split_sentences(text),
-                       lambda s: sentiment_bucket(lexicon_class(token_score(lexicon_tokens(s), positive, negative))))
-
 
-def sentence_scores_by_join(df: DataFrame, text: str, words: DataFrame, out: str = "scores") -> DataFrame:
-    """Adds ``out`` like ``sentence_scores`` for lexicons of any size (batch frames).
 
-    Rows get an id and are checkpointed first: the scores are re-attached by
-    that id, so both sides of the join must read the same copy of the ids."""
-    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
-    sentences = rows.select("_row", F.posexplode(split_sentences(text)).alias("_sno", "_sentence"))
-    occ = sentences.select("_row", "_sno", F.explode_outer(lexicon_tokens("_sentence")).alias("word"))
-    summed = (occ.join(word_values(words), "word", "left")
-              .groupBy("_row", "_sno").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("_score")))
-    classes = summed.select("_row", F.struct("_sno", sentiment_bucket(lexicon_class("_score")).alias("c")).alias("s"))
-    per_row = classes.groupBy("_row").agg(F.array_sort(F.collect_list("s")).alias("_ss"))
-    joined = rows.join(per_row, "_row", "left")
-    scores = F.coalesce(F.transform("_ss", lambda s: s["c"]), F.array().cast("array<int>"))
-    return joined.withColumn(out, scores).drop("_row", "_ss")
+def sentence_scores(df: DataFrame, words: DataFrame, text: str = "text", out: str = "scores") -> DataFrame:
+    """Adds ``out`` (``array<int>``): the mapped class of every sentence, in order.
+
+    All columns travel with the exploded tokens, so select only those that
+    are needed.  Repeated rows each give a row; a text without sentences
+    gives an empty array.
+    """
+    row = [*df.columns, "_row"]
+    sentences = df.withColumn("_row", F.monotonically_increasing_id()).select(
+        *row, F.posexplode_outer(split_sentences(text)).alias("_no", "_sentence"))
+    tokens = sentences.select(*row, "_no", F.explode_outer(lexicon_tokens("_sentence")).alias("_word"))
+    values = word_values(words).select(F.col("word").alias("_word"), F.col("value").alias("_value"))
+    scored = (tokens.join(values, "_word", "left").groupBy(*row, "_no")
+              .agg(F.coalesce(F.sum("_value"), F.lit(0)).alias("_score")))
+    sentence = F.struct("_no", sentiment_bucket(lexicon_class("_score")).alias("value"))
+    listed = F.array_sort(F.collect_list(F.when(F.col("_no").isNotNull(), sentence)))
+    return scored.groupBy(*row).agg(F.transform(listed, lambda s: s["value"]).alias(out)).drop("_row")
 
 
 def to_messages(df: DataFrame, scores: str = "scores") -> DataFrame:

@@ -104,7 +104,7 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
     group = keep[1]
     docs = cut_lineage(clause_documents(rows, text, keep))
     vocab = cut_lineage(build_vocabulary(docs, "side", drop_top))
-    sides = [(r["side"], r[group]) for r in docs.select("side", group).distinct().orderBy("side").collect()]
+    sides = [(r["side"], r[group]) for r in rows.select("side", group).distinct().orderBy("side").collect()]
     if not sides:
         raise ValueError("no rows to model: the frame has no side")
     def model_side(side: str, name: str) -> DataFrame:

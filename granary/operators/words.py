@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import LONG_STOP_WORDS, is_counted_word, raw_words, tokenize_words
-from granary.session import cut_lineage
 
 
 def word_occurrences(df: DataFrame, text: str | Column, min_len: int = 6,
@@ -84,76 +83,14 @@ def approx_distinct_words(df: DataFrame, text: str, rsd: float = 0.01, min_len:
     return occ.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def _frequent_summary(capacity: int):
-    """Per-partition Misra-Gries summary over a column of words.
-
-    Keeps at most ``2 * capacity`` counters (pruned back to ``capacity`` by
-    subtracting the ``capacity + 1``-th largest count), so memory per task is
-    bounded whatever the vocabulary.  Emits ``(word, n)`` counters plus one row
-    with a null word whose ``n`` is the number of words the partition saw.
-    """
-
-    def run(batches):
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        summary = pd.Series(dtype="int64")
-        seen = 0
-
-        def prune(s: pd.Series) -> pd.Series:
-            if len(s) <= capacity:
-                return s
-            cut = s.nlargest(capacity + 1).iloc[-1]
-            kept = s[s > cut] - cut
-            return kept
-
-        for batch in batches:
-            words = batch.column(0)
-            seen += len(words) - words.null_count
-            vc = pc.value_counts(words.drop_null())
-            if len(vc) == 0:
-                continue
-            part = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                             index=vc.field("values").to_pandas())
-            summary = summary.add(part, fill_value=0).astype("int64")
-            if len(summary) > 2 * capacity:
-                summary = prune(summary)
-        summary = prune(summary)
-        words_out = list(summary.index) + [None]
-        counts_out = summary.to_numpy().tolist() + [seen]
-        yield pa.RecordBatch.from_arrays([pa.array(words_out, pa.string()), pa.array(counts_out, pa.int64())],
-                                         names=["word", "n"])
-
-    return run
-
-
-def approx_top_words(df: DataFrame, text: str, k: int = 20, capacity: int = 1024, min_len: int = 6,
+def approx_top_words(df: DataFrame, text: str, k: int = 20, tracked: int = 100_000, min_len: int = 6,
                      stop_words: Sequence[str] = LONG_STOP_WORDS) -> DataFrame:
     """``word, n_estimate``: the ``k`` most frequent words in bounded memory per task.
 
-    Pass 1 builds a Misra-Gries summary of ``capacity`` counters per task and
-    merges them; every word occurring more than ``N / (capacity + 1)`` times
-    is guaranteed to survive as a candidate.  Pass 2 counts only the
-    candidates (a semi-join against at most ``capacity`` words, broadcast).
-    The merged summary (at most ``capacity`` rows per task) is checkpointed so
-    the summary pass runs once.
-    When the ``k``-th candidate count clears that bound the answer is
-    certified exact; otherwise the operator falls back to an exact count, so
-    the result is always the true top ``k``.
+    Spark's frequent-items sketch follows at most ``tracked`` words at a time,
+    however many there are; counts are exact as long as no more occur.
     """
-    occ = word_occurrences(df, text, min_len, stop_words).select("word")
-    summaries = occ.mapInArrow(_frequent_summary(capacity), "word string, n long")
-    merged = cut_lineage(summaries.groupBy("word").agg(F.sum("n").alias("n")))
-    total = merged.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    candidates = (merged.where(F.col("word").isNotNull())
-                  .orderBy(F.col("n").desc(), F.col("word")).limit(capacity).select("word"))
-    exact = (occ.join(F.broadcast(candidates), "word", "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    rows = top_counts(exact, k).collect()
-    if len(rows) == k and rows[-1]["n"] > total / (capacity + 1):
-        spark = df.sparkSession
-        chosen = spark.createDataFrame([(r["word"], r["n"]) for r in rows], "word string, n long")
-    else:
-        chosen = top_counts(word_counts(df, text, min_len, stop_words), k)
-    return chosen.select("word", F.col("n").cast("double").alias("n_estimate"))
+    top = word_occurrences(df, text, min_len, stop_words).agg(
+        F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_estimate")))

@@ -1,18 +1,20 @@
 """Post-stream jobs over ``post_stream`` and the ``lexicon_lines`` word lists.
 
-The post table is read as a file stream (only its own file, by glob), run
+The post table, one file or a folder of files, is read as a file stream, run
 over everything available and landed in a fresh work folder; the returned
 frame reads that landing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.functions.text import normalize_words, split_on_space
 from granary.operators import lexicon as L
 from granary.operators import sentiment as S
-from granary.session import fresh_work_dir
+from granary.session import fresh_work_dir, table_path
 from granary.sources.tables import SCHEMAS, read_table
 from granary.streaming import posts as ST
 
@@ -77,16 +79,18 @@ SELECT NULL::VARCHAR AS key, 'List(' || array_to_string(scores, ', ') || ')' AS
 """
 PUBLISH_POST_SENTIMENT_SQL = SENTIMENT_MESSAGES_SQL
 
-POST_GLOB = "post_stream.parquet"
-
-
 def lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.lexicon_words(read_table(spark, base_dir, "lexicon_lines"))
 
 
-def _post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The post table as a streaming frame."""
-    return ST.post_source(spark, base_dir, SCHEMAS["post_stream"], glob=POST_GLOB)
+def _post_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The post table as a streaming frame.
+
+    The path is a pattern that only the table matches: a file source accepts
+    a single file no other way, and a folder's files all belong to it."""
+    path = table_path(base_dir, "post_stream")
+    return ST.post_source(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS["post_stream"],
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def lexicon_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,61 +121,55 @@ def post_stream_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     return _drain(spark, kept, "post_stream_filter")
 
 
-def _scored_stream(spark: SparkSession, base_dir: str) -> DataFrame | None:
-    sets = S.lexicon_sets(lexicon(spark, base_dir))
-    if sets is None:
-        return None
-    return ST.score_posts(ST.filter_posts(_post_stream(spark, base_dir)), *sets)
+def _score_all(spark: SparkSession, stream: DataFrame, words: DataFrame, render: Callable[[DataFrame], DataFrame],
+               schema: str, purpose: str) -> DataFrame:
+    work = fresh_work_dir(spark, purpose)
+    query = ST.start_scoring(ST.filter_posts(stream), words, render, f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    columns = [field.split()[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).parquet(f"{work}/out").select(*columns)
 
 
-def _scored_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    kept = ST.filter_posts(read_table(spark, base_dir, "post_stream"))
-    return S.sentence_scores_by_join(kept, "text", lexicon(spark, base_dir))
+def _post_scores(scored: DataFrame) -> DataFrame:
+    return scored.select("post_id", "scores")
 
 
 def sentence_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """0/3/5 class of every sentence of each kept post."""
-    scored = _scored_stream(spark, base_dir)
-    if scored is None:
-        return _scored_batch(spark, base_dir).select("post_id", "scores")
-    return _drain(spark, scored.select("post_id", "scores"), "sentence_sentiment")
+    return _score_all(spark, _post_stream(spark, base_dir), lexicon(spark, base_dir), _post_scores,
+                      "post_id bigint, scores array<int>", "sentence_sentiment")
+
+
+def sentence_sentiment_by_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentence classes by the word lists that hold all inflected forms.
+
+    Takes at most 200 files per micro-batch, so that a long feed is worked
+    off in steps."""
+    words = L.lexicon_words(read_table(spark, base_dir, "wide_lexicon_lines"))
+    return _score_all(spark, _post_stream(spark, base_dir, max_files_per_trigger=200), words, _post_scores,
+                      "post_id bigint, scores array<int>", "sentence_sentiment_by_join")
 
 
 def sentiment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One outbound message (null key, ``List(...)`` value) per kept post."""
-    scored = _scored_stream(spark, base_dir)
-    if scored is None:
-        return S.to_messages(_scored_batch(spark, base_dir))
-    return _drain(spark, S.to_messages(scored), "sentiment_messages")
+    return _score_all(spark, _post_stream(spark, base_dir), lexicon(spark, base_dir), S.to_messages,
+                      "key string, value string", "sentiment_messages")
 
 
 def publish_post_sentiment_job(spark: SparkSession, stream: DataFrame, words: DataFrame, sink: str,
-                               checkpoint: str, trigger: str = "5 seconds",
-                               max_inline_words: int = S.MAX_INLINE_WORDS) -> DataFrame:
-    """Publish messages for everything available, stop, and return what the sink holds.
-
-    A lexicon up to the inline bound is compiled into the streaming query;
-    a larger one is joined per micro-batch instead."""
-    sets = S.lexicon_sets(words, max_inline_words)
-    if sets is None:
-        query = ST.publish_sentiment_by_join(stream, words, sink, checkpoint, trigger=trigger)
-    else:
-        query = ST.publish_sentiment(stream, *sets, sink=sink, checkpoint=checkpoint, trigger=trigger,
-                                     sink_format="json")
+                               checkpoint: str, trigger: str = "5 seconds") -> DataFrame:
+    """Publish messages for everything available, stop, and return what the sink holds."""
+    query = ST.start_scoring(stream, words, S.to_messages, sink, checkpoint,
+                             trigger={"processingTime": trigger}, sink_format="json")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.schema("key string, value string").json(sink)
+    return spark.read.schema("key string, value string").json(sink).select("key", "value")
 
 
 def publish_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry job: stream the posts, score sentences and publish one message per kept post.
-
-    The source takes one file per micro-batch, oldest first, so posts that
-    arrive as a sequence of files are published in arrival order."""
+    """Entry job: stream the posts, score sentences and publish one message per kept post."""
     work = fresh_work_dir(spark, "publish_post_sentiment")
-    source = ST.post_source(spark, base_dir, SCHEMAS["post_stream"], glob=POST_GLOB, max_files_per_trigger=1)
-    stream = ST.filter_posts(source)
-    return publish_post_sentiment_job(spark, stream, lexicon(spark, base_dir), f"{work}/messages",
-                                      f"{work}/checkpoint")
+    return publish_post_sentiment_job(spark, ST.filter_posts(_post_stream(spark, base_dir)), lexicon(spark, base_dir),
+                                      f"{work}/messages", f"{work}/checkpoint")

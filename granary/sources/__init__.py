@@ -1,2 +1,2 @@
 """Readers and writers: declared table schemas, text and CSV files, compressed files and
-ZIP archives held as bytes or on disk, and URL fetching on executors."""
+ZIP archives held as bytes or on disk."""

@@ -1,4 +1,4 @@
-"""Compressed-file ingest: fetch URLs on executors, check and decompress
+"""Compressed-file ingest: check and decompress
 ``.bz2`` / ``.gz`` / plain text held in a binary column, and expand ZIP
 archives into one row per member.
 
@@ -34,7 +34,6 @@ STATUS_SCHEMA = "file_id long, status string, units long, error string"
 LINES_SCHEMA = "file_id long, file string, line_no long, line string"
 ENTRIES_SCHEMA = ("file_id long, archive string, entry_no int, member string, size long, content binary, "
                   "error string")
-FETCH_SCHEMA = "url string, name string, status int, content binary"
 
 
 def codec_of(file_name: Column | str) -> Column:
@@ -192,6 +191,9 @@ def _entry_batches(batches):
             size = 0
             try:
                 with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+                    damaged = zf.testzip()  # reads every member, a piece at a time
+                    if damaged is not None:
+                        raise zipfile.BadZipFile(f"damaged member {damaged!r}")
                     for no, info in enumerate(zf.infolist(), start=1):
                         if info.is_dir():
                             continue
@@ -231,48 +233,6 @@ def expand_zip(files: DataFrame) -> DataFrame:
     return entries.select("file_id", "archive", "entry_no", "member", "size", "content")
 
 
-def _fetch_batches(batches):
-    import posixpath
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-
-    import pyarrow as pa
-
-    schema = pa.schema([("url", pa.string()), ("name", pa.string()), ("status", pa.int32()),
-                        ("content", pa.binary())])
-    for batch in batches:
-        out = {k: [] for k in schema.names}
-        for url in batch.column(0).to_pylist():
-            name = posixpath.basename(urllib.parse.urlparse(url).path) if url else None
-            status, content = None, None
-            try:
-                with urllib.request.urlopen(url, timeout=60) as resp:
-                    status = getattr(resp, "status", None) or 200
-                    data = resp.read()
-                    content = data if status == 200 else None
-            except urllib.error.HTTPError as exc:
-                status = exc.code
-            except Exception:  # unreachable host, missing file, bad URL
-                status = 0
-            out["url"].append(url)
-            out["name"].append(name)
-            out["status"].append(status)
-            out["content"].append(content)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def fetch_urls(manifest: DataFrame, url_col: str = "url", partitions: int | None = None) -> DataFrame:
-    """``url, name, status, content``: fetch every URL of a table on the
-    executors.  ``name`` is the last path segment; only status 200 carries
-    content; failures give status 0 or the HTTP code.  The manifest is
-    spread over ``partitions`` tasks so downloads run in parallel."""
-    urls = manifest.select(F.col(url_col).alias("url"))
-    if partitions:
-        urls = urls.repartition(partitions)
-    return urls.mapInArrow(_fetch_batches, FETCH_SCHEMA)
-
-
 def decompress_files(spark, path: str, out: str | None = None) -> DataFrame:
     """``file, line`` for every line of the text files under ``path``: Spark's
     text source picks the codec by extension (``.bz2`` and ``.gz`` included,

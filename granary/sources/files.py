@@ -60,12 +60,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
 
 def write_text(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t", mode: str = "overwrite",
                single_file: bool = False) -> None:
-    """Write ``cols`` joined by ``sep`` as one text line per row.
+    """Write ``cols`` joined by ``sep`` as one text line per row; a null
+    is an empty field.
 
     ``single_file`` coalesces to one task so the file keeps the frame's row
     order; use it only for bounded results such as a top-k report.
     """
-    lines = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value"))
+    lines = df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
     lines.write.mode(mode).text(path)

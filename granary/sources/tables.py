@@ -73,6 +73,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
+    "wide_lexicon_lines": T.StructType([
+        T.StructField("list_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]),
     "archive_files": T.StructType([
         T.StructField("file_id", T.LongType()),
         T.StructField("url", T.StringType()),

@@ -1,17 +1,15 @@
 """Structured Streaming of posts: read a post feed, keep English posts that
 mention a keyword, score their sentences and publish one message per post.
 
-Every transformation is a per-row expression (no aggregation, no state), so
-the same code serves batch frames and micro-batches, and the query scales
-with the number of source partitions.  Progress lives in the checkpoint
-folder; the file sink commits each micro-batch once, so a restarted query
-neither loses nor re-publishes finished batches.  On a cluster the sink can
-be Kafka (``sink_format="kafka"``, needs the Spark Kafka connector).
+Filtering is a per-row expression.  Scoring joins each micro-batch with the
+word lexicon, and a replayed micro-batch overwrites its own output, so a
+restarted query neither loses nor repeats posts.  On a cluster the sink can be
+Kafka (``sink_format="kafka"``, needs the Spark Kafka connector).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granary.functions.text import split_on_space
 from granary.operators.posts import filter_keywords, filter_language
-from granary.operators.sentiment import sentence_scores, to_messages
+from granary.operators.sentiment import sentence_scores
 
 DEFAULT_KEYWORDS = ("flight",)
 
 
 def post_source(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet",
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming frame over files arriving in ``path`` (oldest first)."""
+    """A streaming frame over files arriving in ``path`` (oldest first), which
+    may be a pattern."""
     reader = spark.readStream.schema(schema).format(file_format)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -63,43 +62,25 @@ def read_post_stream(spark: SparkSession, source: str, schema: T.StructType,
     return filter_posts(post_source(spark, source, schema, file_format, glob), keywords, lang)
 
 
-def score_posts(df: DataFrame, positive: list[str], negative: list[str], text: str = "text") -> DataFrame:
-    """Adds ``scores``: the 0/3/5 class of every sentence, in order."""
-    return df.withColumn("scores", sentence_scores(text, positive, negative))
-
-
-def publish_sentiment(stream: DataFrame, positive: list[str], negative: list[str], sink: str, checkpoint: str,
-                      trigger: str = "5 seconds", sink_format: str = "json", topic: str | None = None,
-                      options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start the scoring query: one ``(key, value)`` message per kept post,
-    written in micro-batches every ``trigger``.  ``sink`` is a folder for
-    file formats, ignored for Kafka (pass ``kafka.bootstrap.servers`` in
-    ``options`` and the ``topic``)."""
-    messages = to_messages(score_posts(stream, positive, negative))
-    writer = (messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .trigger(processingTime=trigger))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if sink_format == "kafka":
-        return writer.format("kafka").option("topic", topic).start()
-    return writer.format(sink_format).start(sink)
-
-
-def publish_sentiment_by_join(stream: DataFrame, words: DataFrame, sink: str, checkpoint: str,
-                              trigger: str = "5 seconds", sink_format: str = "json") -> StreamingQuery:
-    """Like ``publish_sentiment`` for lexicons too large to inline: each
-    micro-batch is scored as a batch frame (tokens joined to the lexicon
-    table) and written to ``sink/batch_id=<n>``.  A batch that is replayed
-    after a failure overwrites its own folder, so the output holds every
-    finished batch exactly once."""
-    from granary.operators.sentiment import sentence_scores_by_join
+def start_scoring(stream: DataFrame, words: DataFrame, render: Callable[[DataFrame], DataFrame], sink: str,
+                  checkpoint: str, trigger: dict | None = None, sink_format: str = "parquet",
+                  options: dict[str, str] | None = None) -> StreamingQuery:
+    """Score the sentences of a post stream and write what ``render`` makes of it.
 
+    ``render`` gets post_id, received_at, text and scores of one micro-batch in
+    received_at order.  Files go to ``sink/batch_id=<n>``; for Kafka the
+    servers and the topic are given in ``options``.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = to_messages(sentence_scores_by_join(batch, "text", words))
-        messages.write.mode("overwrite").format(sink_format).save(f"{sink}/batch_id={batch_id}")
-
-    return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=trigger)
-            .foreachBatch(write_batch).start())
+        scored = sentence_scores(batch.select("post_id", "received_at", "text"), words)
+        writer = render(scored.orderBy("received_at", "post_id")).write.format(sink_format).options(**(options or {}))
+        if sink_format == "kafka":
+            writer.save()
+        else:
+            writer.mode("overwrite").save(f"{sink}/batch_id={batch_id}")
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(write_batch).start())
 
 
 def drain(stream: DataFrame, sink: str, checkpoint: str, sink_format: str = "parquet") -> DataFrame:

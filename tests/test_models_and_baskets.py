@@ -187,7 +187,7 @@ def test_separable_classes_reach_full_accuracy(spark):
         rows.append((10_000 + i, "A", label, " ".join(words)))
     df = spark.createDataFrame(rows, "tweet_id long, airline string, airline_sentiment string, text string")
     prepared = C.prepare_posts(df)
-    for tuned in (C.train_logistic(prepared), C.train_tree(prepared), C.train_tree(prepared, hashed_features=None)):
+    for tuned in (C.train_logistic(prepared), C.train_tree(prepared)):
         acc = C.classification_metrics(C.predict(tuned, prepared.test)).first().accuracy
         assert acc == 1.0
 

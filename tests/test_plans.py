@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from granary.operators import sentiment as S
 from granary.plans import baskets, graph, posts, ratings, streams, words
-from granary.sources.tables import read_table
-from granary.streaming import posts as ST
 
 
 def plan_of(df) -> str:
@@ -46,10 +43,3 @@ def test_lexicon_scores_shuffle_once(spark, sf_dir):
     plan = plan_of(streams.lexicon_scores(spark, sf_dir))
     big_side = plan.split("BroadcastExchange")[0]
     assert big_side.count("Exchange hashpartitioning(post_id") == 1
-
-
-def test_inline_scoring_is_narrow_and_hashed(spark, sf_dir):
-    pos, neg = S.lexicon_sets(streams.lexicon(spark, sf_dir))
-    scored = ST.score_posts(ST.filter_posts(read_table(spark, sf_dir, "post_stream")), pos, neg)
-    plan = plan_of(scored)
-    assert "INSET" in plan.upper() and "Exchange" not in plan and "EvalPython" not in plan

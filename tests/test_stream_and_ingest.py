@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import bz2
+import datetime
+import glob
 import gzip
 import io
 import os
@@ -11,6 +13,7 @@ import shutil
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from granary.operators import lexicon as L
@@ -27,13 +30,10 @@ def test_sentence_fixture(spark):
              ("en", "good train"), ("fr", "good flight")]
     df = spark.createDataFrame(posts, "lang string, text string")
     kept = ST.filter_posts(df, ["flight"])
-    scored = ST.score_posts(kept, ["fine", "good"], ["bad"])
-    got = [r.value for r in S.to_messages(scored).collect()]
-    assert sorted(got) == ["List(5)", "List(5, 0, 3)"]
     words = spark.createDataFrame([("good", "positive"), ("fine", "positive"), ("bad", "negative"),
                                    ("fine", "negative")], "word string, polarity string")
-    joined = S.sentence_scores_by_join(kept, "text", words)
-    assert sorted(str(r.scores) for r in joined.collect()) == sorted(["[5]", "[5, 0, 3]"])
+    got = [r.value for r in S.to_messages(S.sentence_scores(kept, words)).collect()]
+    assert sorted(got) == ["List(5)", "List(5, 0, 3)"]
 
 
 def test_multiword_keyword_needs_all_words(spark):
@@ -57,7 +57,7 @@ def test_stream_equals_batch_and_restart_is_clean(spark, sf_dir):
     second = sorted(r.value for r in run().collect())
     assert first == second
     batch = ST.filter_posts(spark.read.parquet(src))
-    expected = sorted(r.value for r in S.to_messages(S.sentence_scores_by_join(batch, "text", words)).collect())
+    expected = sorted(r.value for r in S.to_messages(S.sentence_scores(batch, words)).collect())
     assert first == expected
     shutil.copy(os.path.join(sf_dir, "post_stream.parquet"), os.path.join(src, "part-1.parquet"))
     third = sorted(r.value for r in run().collect())
@@ -117,15 +117,17 @@ def test_ingest_statuses_and_lines(spark):
     assert [r.file_id for r in bad] == [9]
 
 
-def test_fetch_urls_with_file_scheme(spark):
-    d = tempfile.mkdtemp(prefix="granary-fetch-")
-    path = os.path.join(d, "x.txt.gz")
-    with open(path, "wb") as f:
-        f.write(gzip.compress(b"abc\n"))
-    manifest = spark.createDataFrame([(f"file://{path}",), (f"file://{d}/missing.bz2",)], "url string")
-    got = {r.name: (r.status, r.content) for r in A.fetch_urls(manifest, partitions=2).collect()}
-    assert got["x.txt.gz"][0] == 200 and gzip.decompress(got["x.txt.gz"][1]) == b"abc\n"
-    assert got["missing.bz2"][1] is None and got["missing.bz2"][0] != 200
+def test_damaged_archive_of_any_size_gives_no_members(spark):
+    # A made-up archive: a large member, then one whose bytes were altered.
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("large.bin", bytes(33 << 20))
+        zf.writestr("broken.txt", "these bytes are changed below")
+    content = packed.getvalue().replace(b"these bytes", b"those bytes")
+    files = spark.createDataFrame([(1, "a.zip", 200, bytearray(content))],
+                                  "file_id long, file_name string, http_status int, content binary")
+    assert [(r.member, r.error is None) for r in A.expand_zip_entries(files).collect()] == [(None, False)]
+    assert A.expand_zip(files).count() == 0
 
 
 def test_ingested_words_match_python_model(spark, sf_dir):
@@ -194,24 +196,29 @@ def test_text_folder_report_round_trip(spark):
     assert back[0] == ("sherlock", 2) and len(back) == 7
 
 
-def test_large_lexicon_path_publishes_the_same(spark, sf_dir):
-    work = tempfile.mkdtemp(prefix="granary-stream-join-")
-    src = os.path.join(work, "src")
-    os.makedirs(src)
-    shutil.copy(os.path.join(sf_dir, "post_stream.parquet"), os.path.join(src, "part-0.parquet"))
-    words = PS.lexicon(spark, sf_dir)
+STREAM_JOBS = ("post_stream_filter", "sentence_sentiment", "sentiment_messages", "publish_post_sentiment")
 
-    def run(limit, name):
-        stream = ST.filter_posts(ST.post_source(spark, src, SCHEMAS["post_stream"]))
-        out = PS.publish_post_sentiment_job(spark, stream, words, os.path.join(work, name, "sink"),
-                                            os.path.join(work, name, "ckpt"), trigger="1 second",
-                                            max_inline_words=limit)
-        return sorted(r.value for r in out.collect())
-
-    inline = run(S.MAX_INLINE_WORDS, "inline")
-    joined = run(0, "joined")
-    assert inline == joined and len(joined) > 0
-    assert run(0, "joined") == joined
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_folder_of_part_files_gives_what_one_file_gives(spark, sf_dir, tmp_path, job):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{sf_dir}/post_stream.parquet").repartition(5).write.parquet(f"{folder}/post_stream.parquet")
+    shutil.copy(f"{sf_dir}/lexicon_lines.parquet", folder)
+    whole, parts = getattr(PS, job)(spark, sf_dir), getattr(PS, job)(spark, folder)
+    assert whole.columns == parts.columns and whole.count() > 0
+    assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
+
+
+def test_messages_follow_the_time_of_arrival(spark, tmp_path):
+    # Invented posts, stored in another order than they were received.
+    at = lambda minute: datetime.datetime(2026, 1, 1, 0, minute)
+    rows = [(i, at(minute), at(minute), "en", "x", "good flight. " * (minute + 1)) for i, minute in enumerate((3, 0, 2, 1))]
+    spark.createDataFrame(rows, SCHEMAS["post_stream"]).coalesce(1).write.parquet(f"{tmp_path}/posts")
+    words = spark.createDataFrame([("good", "positive")], "word string, polarity string")
+    stream = ST.filter_posts(ST.post_source(spark, f"{tmp_path}/posts", SCHEMAS["post_stream"]))
+    PS.publish_post_sentiment_job(spark, stream, words, f"{tmp_path}/sink", f"{tmp_path}/ckpt", trigger="1 second")
+    files = sorted(glob.glob(f"{tmp_path}/sink/*/part-*"))
+    assert [line.count("5") for f in files for line in open(f)] == [1, 2, 3, 4]
 
 
 def test_remaining_paths(spark, sf_dir):

@@ -74,12 +74,12 @@ def test_approx_top_words_matches_exact(spark, sf_dir):
         assert abs(approx[w] - n) <= 0.01 * n
 
 
-def test_approx_top_words_falls_back_when_uncertified(spark):
-    rows = [(" ".join(f"word{i:04d}xx" for i in range(j, j + 50)),) for j in range(0, 400, 7)]
-    df = spark.createDataFrame(rows, "line string")
-    exact = [tuple(r) for r in W.top_words(df, "line", 20).collect()]
-    approx = [(r.word, int(r.n_estimate)) for r in W.approx_top_words(df, "line", capacity=8).collect()]
-    assert sorted(approx) == sorted(exact)
+def test_approx_top_words_with_far_more_words_than_it_tracks(spark):
+    frequent = spark.range(20_000).selectExpr("concat('common', char(97 + id % 20)) as line")
+    rare = spark.range(30_000).selectExpr("translate(concat('rareword', id), '0123456789', 'abcdefghij') as line")
+    got = {r.word: r.n_estimate for r in W.approx_top_words(frequent.union(rare), "line", tracked=4000).collect()}
+    assert set(got) == {f"common{chr(97 + i)}" for i in range(20)}
+    assert all(abs(n - 1000) <= 50 for n in got.values())
 
 
 def test_approx_distinct_within_tolerance(spark, sf_dir):
