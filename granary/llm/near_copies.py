@@ -206,14 +206,24 @@ def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> Da
     outside = around.where("outside").select(
         "hub", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("common").alias("other_common"),
         F.col("extra").alias("other_extra"), F.col("component").alias("other_component"))
-    by_shingle = around.select("hub", "key", "component", F.explode("extra").alias("shingle")).join(
-        outside.select("hub", "other", "other_component", F.explode("other_extra").alias("shingle")), ["hub", "shingle"])
+    # What two sets share lies in the hub or outside it, which bounds it twice.
+    at_most = "least(common, other_common) + least(n - common, other_n - other_common)"
+    by_shingle = around.select("hub", "key", "component", "n", "common", F.explode("extra").alias("shingle")).join(
+        outside.select("hub", "other", "other_component", "other_n", "other_common",
+                       F.explode("other_extra").alias("shingle")),
+        ["hub", "shingle"]).where(f"component != other_component and ({at_most}) * {p + q} >= (n + other_n) * {p}")
+    # `extra` leaves out a few shingles, which may be shared as well.
+    left_out = " + ".join(f"greatest(0, ({n} * {p} + {q - 1}) div {q} - {common} - 1)"
+                          for n, common in (("n", "common"), ("other_n", "other_common")))
+    by_shingle = (by_shingle.groupBy("hub", "key", "other", "n", "common", "other_n", "other_common")
+                  .agg(F.count("*").alias("shared"))
+                  .where(f"(shared + {left_out} + least(common, other_common)) * {p + q} >= (n + other_n) * {p}"))
     least, most = f"(other_n * {p} + {q - 1}) div {q}", f"other_common * {p + q} div {p} - other_n"
     by_size = around.select("hub", "key", "component", "n", "common").join(
         outside.where(f"{least} <= {most}").select(
             "hub", "other", "other_component", "other_n", F.expr(f"explode(sequence({least}, {most}))").alias("n")),
-        ["hub", "n"]).where(f"common * {p + q} >= (n + other_n) * {p}")
-    either = [df.where("component != other_component").select(
+        ["hub", "n"]).where(f"component != other_component and common * {p + q} >= (n + other_n) * {p}")
+    either = [df.select(
         F.greatest("key", "other").alias("key"), F.least("key", "other").alias("hub")) for df in (by_shingle, by_size)]
     return either[0].union(either[1]).distinct()
 
