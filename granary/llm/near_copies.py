@@ -38,6 +38,13 @@ FIRST_MASK = np.uint64(3)
 FILTER_BITS = 1 << 26
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller pieces, so that few sets are held at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _keyed_sets(column: pa.Array, size: int) -> tuple[list[int], list[np.ndarray]]:
     sets = list(shingle_sets(column, size))
     return [int.from_bytes(blake2b(x.tobytes(), digest_size=8).digest(), "little", signed=True) for x in sets], sets
@@ -46,7 +53,7 @@ def _keyed_sets(column: pa.Array, size: int) -> tuple[list[int], list[np.ndarray
 def set_keys(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, key (hash of the shingle set) and n (size of the set) per row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             keys, sets = _keyed_sets(batch["text"], size)
             yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64())],
                                   names=["doc_id", "key", "n"])
@@ -70,7 +77,7 @@ def _own_shingles(rows: DataFrame) -> DataFrame:
 
 def _first_shingles(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             keys, sets = _keyed_sets(batch["text"], size)
             yield from _rows_per_shingle(keys, [x[x & FIRST_MASK == 0] for x in sets])
 
@@ -79,7 +86,7 @@ def _first_shingles(docs: DataFrame, size: int) -> DataFrame:
 
 def _other_shingles(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
             yield from _rows_per_shingle(batch["key"].to_pylist(), [x[x & FIRST_MASK != 0] for x in found])
 
@@ -106,7 +113,7 @@ def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     wanted = _key_filter(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = list(zip(*_keyed_sets(batch["text"], size)))
             bits = np.array([key for key, _ in found], np.int64) % FILTER_BITS
             passed = (wanted[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
@@ -152,7 +159,7 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 def _signed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [signatures(np.frombuffer(x, np.uint64), threshold) for x in batch["shingles"].to_pylist()]
             for part in _rows_per_shingle(batch["key"].to_pylist(), found):
                 yield part.rename_columns(["signature", "key"])
@@ -169,7 +176,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     p, q = threshold.numerator, threshold.denominator
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, extras = [], []
             for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)

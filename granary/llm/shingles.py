@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: A slice of a batch is cut after the text that takes it over this many bytes.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
