@@ -14,7 +14,7 @@ from granary.llm.decontaminate import find_leaks
 from granary.llm.documents import read, stored, texts
 from granary.llm.exact_dedup import drop_copies
 from granary.llm.near_copies import near_copies
-from granary.llm.pieces import decode_pieces, default_model, encode_pieces
+from granary.llm.pieces import default_model, encode_and_decode
 from granary.llm.quality import drop_low_quality
 
 
@@ -42,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Piece ids of each document, and the text that they decode to."""
-    model = default_model()
-    return decode_pieces(encode_pieces(texts(docs), model), model)
+    return encode_and_decode(texts(docs), default_model())
 
 
 STAGES = [

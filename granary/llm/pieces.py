@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from granary.llm.documents import hex_digest, read, runs_of, strings, texts
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
-#: Words that a task's table holds at most; it starts anew beyond that.
-TABLE_WORDS = 1_000_000
+#: Words that a table keeps; beyond that it forgets those that the texts at hand lack.
+TABLE_WORDS = 400_000
 
 #: Characters of text that are segmented at once.
 SLICE_CHARS = 4 << 20
@@ -60,7 +60,7 @@ class WordTable:
     def learn(self, words: set[str]) -> None:
         """Segment those of the words that the table lacks."""
         if len(self.ids) + len(words) > TABLE_WORDS:
-            self.ids.clear()
+            self.ids = {w: self.ids[w] for w in words & self.ids.keys()}
         new = [w for w in words if w not in self.ids]
         for word, ids in zip(new, self.processor.encode(new, num_threads=1)):
             self.ids[word] = np.array(ids, dtype="<i4").tobytes()
@@ -78,55 +78,69 @@ class WordTable:
 
 @lru_cache(maxsize=1)
 def _table(model: bytes) -> WordTable:
-    """One table per Python worker: its words serve all tasks that run there."""
+    """The model is loaded once per Python worker."""
     return WordTable(model)
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Piece ids of every whole text: doc_id and ids (array<int>).
-
-    Ids are those of the sentencepiece library without begin and end ids.
-    Null and empty texts give an empty array; every row gives one row.
-    """
-    with open(model_file, "rb") as f:
-        model = f.read()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model)
-        for batch in batches:
-            column = strings(batch["text"])
+def _encode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, text) to (doc_id, ids)."""
+    table = _table(model)
+    for batch in batches:
+        for part in (batch.slice(a, 500) for a in range(0, len(batch), 500)):
+            column = strings(part["text"])
             for a, b in runs_of(map(len, column), SLICE_CHARS):
                 found = table.encode(column[a:b])
                 offsets = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                                pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.record_batch([batch["doc_id"][a:b], ids], names=["doc_id", "ids"])
+                yield pa.record_batch([part["doc_id"][a:b], ids], names=["doc_id", "ids"])
+    table.ids.clear()  # an idle worker should not hold memory
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+def _decode(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc_id, ids) to (doc_id, ids, text)."""
+    processor = _table(model).processor
+    for batch in batches:
+        for part in (batch.slice(a, 500) for a in range(0, len(batch), 500)):
+            decoded = [processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else ""
+                       for ids in part["ids"]]
+            yield pa.record_batch([part["doc_id"], part["ids"], pa.array(decoded, pa.string())],
+                                  names=["doc_id", "ids", "text"])
+
+
+def _read_model(model_file: str) -> bytes:
+    with open(model_file, "rb") as f:
+        return f.read()
+
+
+def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Piece ids of every whole text: doc_id and ids (array<int>).
+
+    Ids are those of the sentencepiece library without begin and end ids.
+    Null and empty texts give an empty array; every row gives one row.
+    """
+    return docs.select("doc_id", "text").mapInArrow(partial(_encode, _read_model(model_file)),
+                                                    "doc_id bigint, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, decoded from ``ids`` by the sentencepiece library."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, _read_model(model_file)),
+                                                      "doc_id bigint, ids array<int>, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _table(model).processor
-        for batch in batches:
-            for a in range(0, len(batch), 500):
-                part = batch.slice(a, 500)
-                decoded = [processor.decode(ids) if ids else "" for ids in part["ids"].to_pylist()]
-                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(decoded, pa.string())],
-                                      names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces``, with one Python worker per task instead of two."""
+    model = _read_model(model_file)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decode(model, _encode(model, batches)),
+                                                    "doc_id bigint, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode and decode all documents; digests of the ids and the decoded texts."""
     model_file = model_file or default_model()
     docs = texts(read(spark, base_dir, "documents"))
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+    return encode_and_decode(docs, model_file).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         hex_digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         hex_digest(F.col("text")).alias("decoded_sha256"))
