@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.documents import read, texts
+from granary.llm.documents import read, texts, trimmed
 from granary.llm.shingles import utf8_slices, window_hashes, word_hashes
 
 #: Bytes of test text that a task holds at once; a larger benchmark is
@@ -150,7 +150,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_co
                     names=["doc_id", "item_id", "coverage", "n_tiles"])
 
         part = docs.select("doc_id", "text").mapInArrow(
-            run, "doc_id bigint, item_id bigint, coverage double, n_tiles bigint")
+            trimmed(run), "doc_id bigint, item_id bigint, coverage double, n_tiles bigint")
         found = part if found is None else found.unionByName(part)
     return found
 

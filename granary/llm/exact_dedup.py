@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.documents import read, stored, strings, texts
+from granary.llm.documents import read, stored, strings, texts, trimmed
 
 #: Bytes of content that the table of one bucket holds.
 TABLE_BYTES = 64 << 20
@@ -64,11 +64,11 @@ def copy_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     Null texts are empty; a null doc_id counts as smaller than any other.
     """
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    todo = rows.mapInArrow(_pack, _PACKED_SQL)
+    todo = rows.mapInArrow(trimmed(_pack), _PACKED_SQL)
     done, level = None, 0
     while True:
         dealt = todo.repartition(F.xxhash64("digest", F.lit(level)))
-        level_out = stored(dealt.mapInArrow(_group(table_bytes), _GROUPED_SQL), "copy-groups")
+        level_out = stored(dealt.mapInArrow(trimmed(_group(table_bytes)), _GROUPED_SQL), "copy-groups")
         grouped = level_out.where("leader is not null").drop("text")
         done = grouped if done is None else done.unionByName(grouped)
         todo = level_out.where("leader is null").drop("leader")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.components import connected_components
-from granary.llm.documents import read, stored, texts
+from granary.llm.documents import read, stored, texts, trimmed
 from granary.llm.shingles import mix, shingle_sets
 
 #: Shingles whose two lowest bits are zero are counted first.
@@ -58,7 +58,7 @@ def set_keys(docs: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64())],
                                   names=["doc_id", "key", "n"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, key bigint, n bigint")
+    return docs.select("doc_id", "text").mapInArrow(trimmed(run), "doc_id bigint, key bigint, n bigint")
 
 
 def _rows_per_shingle(keys: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +81,7 @@ def _first_shingles(docs: DataFrame, size: int) -> DataFrame:
             keys, sets = _keyed_sets(batch["text"], size)
             yield from _rows_per_shingle(keys, [x[x & FIRST_MASK == 0] for x in sets])
 
-    return docs.select("text").mapInArrow(run, "shingle bigint, key bigint")
+    return docs.select("text").mapInArrow(trimmed(run), "shingle bigint, key bigint")
 
 
 def _other_shingles(sets: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _other_shingles(sets: DataFrame) -> DataFrame:
             found = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
             yield from _rows_per_shingle(batch["key"].to_pylist(), [x[x & FIRST_MASK != 0] for x in found])
 
-    return sets.select("key", "shingles").mapInArrow(run, "shingle bigint, key bigint")
+    return sets.select("key", "shingles").mapInArrow(trimmed(run), "shingle bigint, key bigint")
 
 
 def _key_filter(keys: DataFrame) -> np.ndarray:
@@ -121,7 +121,7 @@ def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["key", "shingles"])
 
-    return (docs.select("text").mapInArrow(run, "key bigint, shingles binary")
+    return (docs.select("text").mapInArrow(trimmed(run), "key bigint, shingles binary")
             .join(keys.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
 
@@ -164,7 +164,7 @@ def _signed(sets: DataFrame, threshold: Fraction) -> DataFrame:
             for part in _rows_per_shingle(batch["key"].to_pylist(), found):
                 yield part.rename_columns(["signature", "key"])
 
-    return sets.select("key", "shingles").mapInArrow(run, "signature bigint, key bigint")
+    return sets.select("key", "shingles").mapInArrow(trimmed(run), "signature bigint, key bigint")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -193,7 +193,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
     side = lambda key, value: sets.select(F.col("key").alias(key), F.col("shingles").alias(value))
     return (pairs.join(side("key", "x"), "key").join(side("hub", "y"), "hub").select("key", "hub", "x", "y").mapInArrow(
-        run, "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<bigint>"))
+        trimmed(run), "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<bigint>"))
 
 
 def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:

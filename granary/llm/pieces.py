@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.documents import hex_digest, read, runs_of, strings, texts
+from granary.llm.documents import hex_digest, read, runs_of, strings, texts, trimmed
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -119,20 +119,20 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Ids are those of the sentencepiece library without begin and end ids.
     Null and empty texts give an empty array; every row gives one row.
     """
-    return docs.select("doc_id", "text").mapInArrow(partial(_encode, _read_model(model_file)),
+    return docs.select("doc_id", "text").mapInArrow(trimmed(partial(_encode, _read_model(model_file))),
                                                     "doc_id bigint, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, decoded from ``ids`` by the sentencepiece library."""
-    return encoded.select("doc_id", "ids").mapInArrow(partial(_decode, _read_model(model_file)),
+    return encoded.select("doc_id", "ids").mapInArrow(trimmed(partial(_decode, _read_model(model_file))),
                                                       "doc_id bigint, ids array<int>, text string")
 
 
 def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
     """``decode_pieces`` of ``encode_pieces``, with one Python worker per task instead of two."""
     model = _read_model(model_file)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _decode(model, _encode(model, batches)),
+    return docs.select("doc_id", "text").mapInArrow(trimmed(lambda batches: _decode(model, _encode(model, batches))),
                                                     "doc_id bigint, ids array<int>, text string")
 
 

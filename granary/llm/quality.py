@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm.documents import read, stored, texts
+from granary.llm.documents import read, stored, texts, trimmed
 from granary.llm.shingles import utf8_slices, word_hashes
 
 #: Byte classes whose shares are features: 0 is ASCII lower case.
@@ -72,7 +72,7 @@ def text_features(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(x.ravel()))],
                                   names=["doc_id", "x"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, x array<double>")
+    return docs.select("doc_id", "text").mapInArrow(trimmed(run), "doc_id bigint, x array<double>")
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -114,7 +114,7 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> QuadraticDiscriminant |
         yield pa.record_batch([np.arange(total.size), total.ravel()], names=["cell", "value"])
 
     rows = (labelled.where("label in (0, 1)").select("x", F.col("label").cast("int").alias("label"))
-            .mapInArrow(sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect())
+            .mapInArrow(trimmed(sums), "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect())
     total = np.zeros(2 * (FEATURES + 1) ** 2)
     for row in rows:
         total[row["cell"]] = row["value"]
@@ -161,7 +161,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) ->
             yield pa.record_batch([batch["doc_id"], model.score(x) if model else np.full(len(x), 0.5)],
                                   names=["doc_id", "score"])
 
-    return features.mapInArrow(run, "doc_id bigint, score double").select(
+    return features.mapInArrow(trimmed(run), "doc_id bigint, score double").select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -178,7 +178,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1)
         for batch in batches:
             yield batch.filter(pa.array(model.score(statistics(batch["text"])) >= 0.5))
 
-    return docs.mapInArrow(run, docs.schema) if model else docs
+    return docs.mapInArrow(trimmed(run), docs.schema) if model else docs
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
