@@ -6,7 +6,7 @@ attributes).  Edges are the distinct attribute rows, so parallel edges and
 self-loops survive.  Nothing is collected: every statistic is an aggregate,
 motifs are equi-joins on the shared vertex after pre-aggregating parallel
 edges, and PageRank is an iterated join + ``groupBy`` with the weighted edge
-table partitioned once by source and lineage cut by checkpoints.
+table partitioned once and lineage cut by checkpoints.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from granary.session import cut_lineage
 
 
+EDGES_PER_PART = 100_000  # leaving edges of one vertex that a single task may hold
+
+
 @dataclass
 class Graph:
     vertices: DataFrame   # id
@@ -136,7 +139,7 @@ def find_route(g: Graph, a: str, b: str, c: str, attrs: Sequence[str] = ("src_ai
 
 
 def pagerank(g: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_every: int = 2,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
     """``id, pagerank`` by the fixed-iteration recurrence
 
         r0(v) = 1;  r(i+1)(v) = reset + (1 - reset) * sum over edges u->v of r_i(u) / outdeg(u)
@@ -144,26 +147,34 @@ def pagerank(g: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_eve
     over the edges with both ends vertices (parallel edges and loops count),
     then scaled so ranks sum to the vertex count.
 
-    Parallel edges are collapsed into weights once; the weighted edges are
-    hash-partitioned by source and persisted, and the ranks are partitioned
-    the same way, so each round shuffles only the per-destination sums.
-    Lineage is cut with a reliable checkpoint every ``checkpoint_every`` rounds.
+    Parallel edges are collapsed into weights once and persisted by source.  A
+    source with many destinations has its edges dealt over several parts, one
+    per ``EDGES_PER_PART``, and its rank is repeated for each part, so no task
+    holds all the edges of a hub.  Each round shuffles the ranks and the
+    per-destination sums, never the edges.  Lineage is cut with a reliable
+    checkpoint every ``checkpoint_every`` rounds.
     """
     spark = g.vertices.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = g.vertices.select("id").distinct().repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
-    e = _edges_between_vertices(g).select("src", "dst")
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weights = (e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")).join(outdeg, "src")
-               .select("src", "dst", (F.col("m") / F.col("deg")).alias("w"))
-               .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
-    ranks = v.select("id", F.lit(1.0).alias("r"))
+    links = cut_lineage(_edges_between_vertices(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
+    sources = links.groupBy("src").agg(
+        F.sum("m").alias("deg"), (F.floor(F.count(F.lit(1)) / edges_per_part) + 1).cast("int").alias("parts"))
+    weights = (links.join(sources, "src")
+               .select("src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst",
+                       (F.col("m") / F.col("deg")).alias("w"))
+               .repartition(parts, "src", "part").persist(StorageLevel.MEMORY_AND_DISK))
+    v = (g.vertices.select("id").distinct().join(sources.select(F.col("src").alias("id"), "parts"), "id", "left")
+         .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
+    ranks = v.select("id", "parts", F.lit(1.0).alias("r"))
     try:
         for i in range(iterations):
-            sums = (weights.join(ranks, weights.src == ranks.id)
+            # A vertex without leaving edges has no parts and sends nothing.
+            sent = ranks.where(F.col("parts").isNotNull()).select(
+                F.col("id").alias("src"), "r", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+            sums = (weights.join(sent, ["src", "part"])
                     .groupBy("dst").agg(F.sum(F.col("w") * F.col("r")).alias("s")))
             ranks = (v.join(sums, v.id == sums.dst, "left")
-                     .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
+                     .select("id", "parts", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0)))
                              .alias("r")))
             if (i + 1) % checkpoint_every == 0 or i + 1 == iterations:
                 ranks = cut_lineage(ranks)

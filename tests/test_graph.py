@@ -69,3 +69,13 @@ def test_pagerank_against_python_model(spark):
     scale = len(verts) / sum(r.values())
     for v in verts:
         assert abs(got[v] - r[v] * scale) < 1e-9
+
+
+def test_pagerank_is_the_same_when_hub_edges_are_dealt_over_parts(spark):
+    hub = [("hub", f"c{i}") for i in range(40)] + [(f"c{i}", "hub") for i in range(0, 40, 3)] + [("hub", "end")]
+    edges = spark.createDataFrame(hub, "src string, dst string")
+    graph = G.Graph(G.graph_vertices(edges, "all"), edges)
+    whole = {r.id: r.pagerank for r in G.pagerank(graph).collect()}
+    dealt = {r.id: r.pagerank for r in G.pagerank(graph, edges_per_part=4).collect()}
+    assert len(whole) == 42 and whole.keys() == dealt.keys()
+    assert all(abs(whole[v] - dealt[v]) < 1e-9 for v in whole)
