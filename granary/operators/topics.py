@@ -2,25 +2,21 @@
 the most frequent terms, count vectors and LDA by expectation-maximisation.
 
 The vocabulary is ranked with an exact distributed numbering
-(``granary.operators.ranking``), and long-form count vectors are an
-equi-join to it.  Only the fitted model's own parameters reach the driver:
-``CountVectorizerModel`` needs the term list and LDA keeps a topics-by-terms
-matrix, so a vocabulary larger than ``max_vocabulary`` is refused with a
-clear error instead of being truncated.
+(``granary.operators.ranking``), and count vectors, long or sparse, are an
+equi-join to it, so the term list stays distributed whatever its size.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from granary.functions.text import split_clauses, tokenize_alpha
 from granary.operators.ranking import sequence_within_groups
-from granary.session import cut_lineage, run_concurrently
-
-MAX_VOCABULARY = 1 << 21
+from granary.session import cut_lineage, fresh_work_dir, run_concurrently
 
 
 def clause_documents(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("side", "tweet_id"),
@@ -54,28 +50,35 @@ def count_vectors_long(docs: DataFrame, vocab: DataFrame, group: str = "side",
             .drop("_row"))
 
 
-def vocabulary_terms(vocab: DataFrame, max_vocabulary: int = MAX_VOCABULARY) -> list[str]:
-    """The terms ordered by ``term_id``, for the vectorizer; refuses empty or oversized vocabularies."""
-    n = vocab.count()
-    if n == 0:
-        raise ValueError("empty topic vocabulary: no terms are left after dropping the most frequent ones")
-    if n > max_vocabulary:
-        raise ValueError(f"topic vocabulary has {n} terms, more than max_vocabulary={max_vocabulary}")
-    return [r["term"] for r in vocab.orderBy("term_id").select("term").collect()]
-
+def count_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``features``: one sparse count vector per clause document over a vocabulary
+    (``term, term_id`` numbered from 0).
 
-def count_vectors(docs: DataFrame, terms: list[str], tokens: str = "tokens", out: str = "features") -> DataFrame:
-    """Adds one sparse count vector per document over ``terms`` (index = position
-    in the list); tokens outside the vocabulary are ignored, empty documents
-    get an empty vector."""
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol=out)
-    return vectorizer.transform(docs)
+    Tokens outside the vocabulary are ignored; a document without any
+    vocabulary term gets an empty vector.  An empty vocabulary is an error.
+    The vectors are written as plain structs and read back as vectors, so
+    they are built by Spark's own functions.
+    """
+    size = vocab.count()
+    if size == 0:
+        raise ValueError("empty topic vocabulary: no terms are left after dropping the most frequent ones")
+    tokens = docs.select("_row", "clause_no", F.explode_outer("tokens").alias("term"))
+    counts = (tokens.join(vocab.select("term", "term_id"), "term", "left")
+              .groupBy("_row", "clause_no", "term_id").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "n"))
+    rows = counts.groupBy("_row", "clause_no").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    sparse = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).cast("int").alias("size"),
+                      F.col("entries.term_id").alias("indices"), F.col("entries.n").alias("values"))
+    spark = docs.sparkSession
+    path = fresh_work_dir(spark, "count_vectors")
+    rows.select(sparse.alias("features")).write.parquet(path)
+    return spark.read.schema(T.StructType([T.StructField("features", VectorUDT())])).parquet(path)
 
 
-def fit_topics(docs: DataFrame, terms: list[str], k: int = 3, max_iter: int = 10, seed: int = 104729):
-    """LDA by expectation-maximisation over count vectors of ``terms``."""
-    vectors = count_vectors(docs, terms).select("features")
-    return LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features").fit(vectors)
+def fit_topics(docs: DataFrame, vocab: DataFrame, k: int = 3, max_iter: int = 10, seed: int = 104729):
+    """LDA by expectation-maximisation over the documents' count vectors."""
+    return (LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed, featuresCol="features")
+            .fit(count_vectors(docs, vocab)))
 
 
 def describe_topics(model, vocab: DataFrame, n: int = 10) -> DataFrame:
@@ -98,8 +101,7 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
 
     Returns ``side, <group>, topic, rank, term, weight`` with ``<group>`` the
     second ``keep`` column.  Each side is modelled separately; the side list
-    (at most a handful of rows) is the only thing collected besides the
-    model's own vocabulary.  Sides are fitted from separate threads, so their
+    (at most a handful of rows) is the only thing collected.  Sides are fitted from separate threads, so their
     jobs run side by side."""
     group = keep[1]
     docs = cut_lineage(clause_documents(rows, text, keep))
@@ -109,7 +111,7 @@ def extreme_group_topics(rows: DataFrame, k: int = 3, max_iter: int = 10, n_term
         raise ValueError("no rows to model: the frame has no side")
     def model_side(side: str, name: str) -> DataFrame:
         side_vocab = vocab.where(F.col("side") == side)
-        model = fit_topics(docs.where(F.col("side") == side), vocabulary_terms(side_vocab), k, max_iter, seed)
+        model = fit_topics(docs.where(F.col("side") == side), side_vocab, k, max_iter, seed)
         topics = describe_topics(model, side_vocab, n_terms).select(
             F.lit(side).alias("side"), F.lit(name).alias(group), "topic", "rank", "term", "weight")
         return cut_lineage(topics)

@@ -134,7 +134,7 @@ def test_empty_vocabulary_fails_clearly(spark):
                                "side string, airline string, tweet_id long, text string")
     docs = TP.clause_documents(df, keep=("side", "airline", "tweet_id"))
     with pytest.raises(ValueError, match="empty topic vocabulary"):
-        TP.vocabulary_terms(TP.build_vocabulary(docs))
+        TP.count_vectors(docs, TP.build_vocabulary(docs))
 
 
 def test_hashed_and_indexed_features(spark):
@@ -150,9 +150,11 @@ def test_hashed_and_indexed_features(spark):
 def test_count_vectors_ignore_unknown_terms(spark):
     from granary.operators import topics as TP
 
-    docs = spark.createDataFrame([(["alpha", "beta", "alpha", "zzz"],), ([],)], "tokens array<string>")
-    vecs = [r.features for r in TP.count_vectors(docs, ["alpha", "beta"]).collect()]
-    assert vecs[0].toArray().tolist() == [2.0, 1.0] and vecs[1].numNonzeros() == 0
+    docs = spark.createDataFrame([(1, 0, ["beta", "alpha", "zzz", "alpha"]), (1, 1, []), (2, 0, ["zzz"])],
+                                 "_row long, clause_no int, tokens array<string>")
+    vocab = spark.createDataFrame([("alpha", 0), ("beta", 1)], "term string, term_id int")
+    vectors = sorted(r.features.toArray().tolist() for r in TP.count_vectors(docs, vocab).collect())
+    assert vectors == [[0.0, 0.0], [0.0, 0.0], [2.0, 1.0]]
 
 
 def test_report_lines_format():
