@@ -93,10 +93,9 @@ def basket_rule_mining_job(spark: SparkSession, order_lines: DataFrame, products
     as ``kind, rendered, value``."""
     bk = B.build_baskets(B.attach_item_names(order_lines, products))
     itemsets, rules = B.mine_baskets(bk, min_support, min_confidence)
-    write_csv(itemsets.select(format_itemset("items").alias("itemset"), "freq"), f"{out_dir}/itemsets",
-              mode="overwrite")
+    write_csv(itemsets.select(format_itemset("items").alias("itemset"), "freq"), f"{out_dir}/itemsets")
     write_csv(rules.select(format_rule("antecedent", "consequent").alias("rule"), "confidence"),
-              f"{out_dir}/rules", mode="overwrite")
+              f"{out_dir}/rules")
     return B.render_mining(itemsets, rules)
 
 

@@ -62,8 +62,7 @@ def sentiment_classifier_job(spark: SparkSession, posts: DataFrame, out_dir: str
         C.save_model(tuned, f"{out_dir}/{name}")
     rows = [tuple(r) for r in metrics.collect()]
     lines = C.report_lines(counts, rows)
-    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("overwrite") \
-        .text(f"{out_dir}/report")
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{out_dir}/report")
     return metrics
 
 

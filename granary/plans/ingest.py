@@ -20,10 +20,14 @@ def archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "archive_files")
 
 
+def with_landed_name(status: DataFrame) -> DataFrame:
+    """``file_id, file_name, status, landed, units`` from one status row per file."""
+    return status.select("file_id", "file_name", "status", A.landed_name("file_name").alias("landed"), "units")
+
+
 def fetch_status(files: DataFrame) -> DataFrame:
     """``file_id, file_name, status, landed, units`` for every fetched file."""
-    names = files.select("file_id", "file_name", A.landed_name("file_name").alias("landed"))
-    return names.join(A.inspect_files(files), "file_id").select("file_id", "file_name", "status", "landed", "units")
+    return with_landed_name(A.inspect_files(files))
 
 
 def archive_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,12 +38,13 @@ def archive_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_compressed_job(files: DataFrame, out_dir: str) -> DataFrame:
     """Decompress the text files, land them as plain text under
     ``out_dir/landed/file=<name>/``, record each input's status under
-    ``out_dir/status`` and return ``file_id, file, line_no, line``.  The lines
-    are checkpointed once so landing and the returned frame share one
-    decompression.  Inputs are left as they are."""
-    lines = cut_lineage(A.decompress_text(files))
+    ``out_dir/status`` and return ``file_id, file, line_no, line``.  The decoded
+    files are checkpointed once, so landing, status and the returned frame
+    share one decompression.  Inputs are left as they are."""
+    decoded = cut_lineage(A.decode_files(files))
+    lines = A.readable_lines(decoded)
     A.land_text(lines, f"{out_dir}/landed")
-    fetch_status(files).write.mode("overwrite").parquet(f"{out_dir}/status")
+    with_landed_name(decoded.where(F.col("status").isNotNull())).write.parquet(f"{out_dir}/status")
     return lines
 
 
@@ -53,7 +58,7 @@ def unzip_job(files: DataFrame, out_dir: str) -> DataFrame:
     written to ``out_dir/unreadable`` and give no members."""
     entries = cut_lineage(A.expand_zip_entries(files))
     (entries.where(F.col("error").isNotNull()).select("file_id", "archive", "error")
-     .write.mode("overwrite").parquet(f"{out_dir}/unreadable"))
+     .write.parquet(f"{out_dir}/unreadable"))
     return (entries.where(F.col("error").isNull())
             .select("file_id", "archive", "entry_no", "member", "size", "content"))
 
@@ -74,5 +79,5 @@ def ingested_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def posts_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the labelled posts as header CSV and read them back with the declared schema."""
     out = fresh_work_dir(spark, "posts_csv")
-    write_csv(read_table(spark, base_dir, "airline_posts"), out, mode="overwrite")
+    write_csv(read_table(spark, base_dir, "airline_posts"), out)
     return read_csv(spark, out, schema=SCHEMAS["airline_posts"])

@@ -79,7 +79,7 @@ def top_rated_movies_job(spark: SparkSession, lines: DataFrame, out_dir: str, k:
     """Parse raw rating lines, set malformed ones aside under ``out_dir/quarantine``,
     and write the ``k`` highest means as ``movie<TAB>mean`` lines under
     ``out_dir/report``.  Returns ``movie_id, mean_rating, n``."""
-    R.quarantine_ratings(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    R.quarantine_ratings(lines).write.parquet(f"{out_dir}/quarantine")
     top = cut_lineage(R.top_rated(R.parse_ratings(lines), k=k))
     write_text(top, f"{out_dir}/report", ["movie_id", "mean_rating"], single_file=True)
     return top

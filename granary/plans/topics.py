@@ -75,7 +75,7 @@ def extreme_topics_job(spark: SparkSession, posts_by_side: DataFrame, out_dir: s
         raise ValueError("no airline has a mean score, so there is no best or worst side to model")
     topics = TP.extreme_group_topics(posts_by_side, k=k, max_iter=max_iter, n_terms=n_terms, seed=seed)
     for side in [r["side"] for r in topics.select("side").distinct().collect()]:
-        write_csv(topics.where(F.col("side") == side), f"{out_dir}/{side}", mode="overwrite")
+        write_csv(topics.where(F.col("side") == side), f"{out_dir}/{side}")
     return topics
 
 

@@ -6,9 +6,8 @@ Spark has no SQL function that inflates bzip2, gzip or ZIP bytes held in a
 column, so these operators use ``mapInArrow``: each task streams its own
 files through the standard-library codecs and emits Arrow batches of bounded
 size, so a large file never has to be decompressed into memory at once.  A
-file is first checked end to end (corrupt and truncated files yield no
-lines) and then streamed again to emit its lines.  Line splitting,
-numbering, landing and everything after happen in Spark.  The functions
+text file is decoded once: its lines are emitted as they are read, then its
+status, and a join drops the lines of files that proved damaged.  The functions
 passed to ``mapInArrow`` live in this module, so executors need the
 ``granary`` package on their Python path (ship it with ``--py-files``).
 
@@ -21,17 +20,22 @@ import bz2
 import gzip
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.session import cut_lineage
+
 CHUNK = 1 << 20
 MAX_BATCH_LINES = 8192
 MAX_BATCH_BYTES = 32 << 20
+MAX_BROADCAST_ROWS = 1_000_000
 
-STATUS_SCHEMA = "file_id long, status string, units long, error string"
-LINES_SCHEMA = "file_id long, file string, line_no long, line string"
+STATUS_SCHEMA = "file_id long, file_name string, status string, units long, error string"
+DECODED_SCHEMA = "row long, file_id long, file_name string, line_no long, line string, status string, units long, " \
+                 "error string"
 ENTRIES_SCHEMA = ("file_id long, archive string, entry_no int, member string, size long, content binary, "
                   "error string")
 
@@ -105,77 +109,95 @@ def check_file(codec: str, blob: bytes | None, http_status: int) -> tuple[str, i
 def _inspect_batches(batches):
     import pyarrow as pa
 
+    schema = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), ("status", pa.string()),
+                        ("units", pa.int64()), ("error", pa.string())])
     for batch in batches:
         d = batch.to_pydict()
-        out = {"file_id": [], "status": [], "units": [], "error": []}
-        for fid, codec, status, blob in zip(d["file_id"], d["codec"], d["http_status"], d["content"]):
-            st, units, err = check_file(codec, blob, status)
-            out["file_id"].append(fid)
-            out["status"].append(st)
-            out["units"].append(units)
-            out["error"].append(err)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("file_id", pa.int64()), ("status", pa.string()),
-                                                                ("units", pa.int64()), ("error", pa.string())]))
+        checked = [check_file(*f) for f in zip(d["codec"], d["content"], d["http_status"])]
+        status, units, error = zip(*checked) if checked else ((), (), ())
+        yield pa.RecordBatch.from_pydict({"file_id": d["file_id"], "file_name": d["file_name"], "status": status,
+                                          "units": units, "error": error}, schema=schema)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """``file_id, status, units, error`` for every row of a fetched-file table
-    (columns ``file_id, file_name, http_status, content``)."""
-    src = files.select("file_id", codec_of("file_name").alias("codec"), "http_status", "content")
+    """``file_id, file_name, status, units, error`` for every row of a fetched-file
+    table (columns ``file_id, file_name, http_status, content``)."""
+    src = files.select("file_id", "file_name", codec_of("file_name").alias("codec"), "http_status", "content")
     return src.mapInArrow(_inspect_batches, STATUS_SCHEMA)
 
 
-def _line_batches(batches):
+def _decoded_batches(batches):
     import pyarrow as pa
 
-    schema = pa.schema([("file_id", pa.int64()), ("file", pa.string()), ("line_no", pa.int64()),
-                        ("line", pa.string())])
+    schema = pa.schema([("row", pa.int64()), ("file_id", pa.int64()), ("file_name", pa.string()),
+                        ("line_no", pa.int64()), ("line", pa.string()), ("status", pa.string()),
+                        ("units", pa.int64()), ("error", pa.string())])
 
-    def flush(buf):
-        return pa.RecordBatch.from_pydict(buf, schema=schema)
+    def rows(source, first, lines=(), status=None, units=None, error=None):
+        n = len(lines) or 1
+        numbers = range(first, first + n) if lines else [None]
+        return pa.RecordBatch.from_pydict(
+            {**{k: [v] * n for k, v in source.items()}, "line_no": numbers, "line": lines or [None],
+             "status": [status] * n, "units": [units] * n, "error": [error] * n}, schema=schema)
 
     for batch in batches:
-        d = batch.to_pydict()
-        for fid, name, codec, blob in zip(d["file_id"], d["file"], d["codec"], d["content"]):
-            if not blob:
+        for f in batch.to_pylist():
+            source = {k: f[k] for k in ("row", "file_id", "file_name")}
+            if f["codec"] == "zip" or f["http_status"] != 200 or not f["content"]:
+                status, units, error = check_file(f["codec"], f["content"], f["http_status"])
+                yield rows(source, 0, status=status, units=units, error=error)
                 continue
+            done, lines, size, status, error = 0, [], 0, "ok", None
             try:
-                count_lines(codec, blob)
-            except Exception:  # corrupt or truncated: the file yields no lines
-                continue
-            buf = {"file_id": [], "file": [], "line_no": [], "line": []}
-            size = 0
-            for i, line in enumerate(iter_lines(codec, blob), start=1):
-                buf["file_id"].append(fid)
-                buf["file"].append(name)
-                buf["line_no"].append(i)
-                buf["line"].append(line)
-                size += len(line)
-                if len(buf["line"]) >= MAX_BATCH_LINES or size >= MAX_BATCH_BYTES:
-                    yield flush(buf)
-                    buf = {"file_id": [], "file": [], "line_no": [], "line": []}
-                    size = 0
-            if buf["line"]:
-                yield flush(buf)
+                for line in iter_lines(f["codec"], f["content"]):
+                    lines.append(line)
+                    size += len(line)
+                    if len(lines) >= MAX_BATCH_LINES or size >= MAX_BATCH_BYTES:
+                        yield rows(source, done + 1, lines)
+                        done, lines, size = done + len(lines), [], 0
+            except (OSError, EOFError, ValueError, zlib.error) as exc:  # damaged or truncated
+                done, lines, status, error = 0, [], "corrupt", f"{type(exc).__name__}: {exc}"
+            if lines:
+                yield rows(source, done + 1, lines)
+            yield rows(source, 0, status=status, units=done + len(lines), error=error)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Every fetched file decoded once: its lines (``line_no, line``) and then one
+    row with its ``status, units, error``, all with ``row, file_id, file_name``.
+
+    Lines leave the task while the file is still being read, so a file that
+    turns out damaged has lines here too; ``readable_lines`` drops them.
+    Write the frame once (``cut_lineage``) before reading both parts: ``row``
+    numbers the input rows and holds for one computation only."""
+    src = files.select(F.monotonically_increasing_id().alias("row"), "file_id", "file_name",
+                       codec_of("file_name").alias("codec"), "http_status", "content")
+    return src.mapInArrow(_decoded_batches, DECODED_SCHEMA)
+
+
+def readable_lines(decoded: DataFrame) -> DataFrame:
+    """``file_id, file, line_no, line`` of the files that decode to their end;
+    ``file`` is the landed name."""
+    damaged = decoded.where(F.col("status") == "corrupt").select("row")
+    if damaged.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        damaged = F.broadcast(damaged)  # at most 8 MB of row numbers, so the text is not shuffled
+    return (decoded.where(F.col("line_no").isNotNull()).join(damaged, "row", "left_anti")
+            .select("file_id", landed_name("file_name").alias("file"), "line_no", "line"))
 
 
 def decompress_text(files: DataFrame) -> DataFrame:
     """``file_id, file, line_no, line`` for every readable text file: HTTP 200,
     content present, name not ending in ``.zip``; codec by suffix; ``file`` is
     the landed name.  Zero-byte and corrupt files give no rows."""
-    text_files = files.where((F.col("http_status") == 200) & F.col("content").isNotNull()
-                             & ~F.col("file_name").endswith(".zip"))
-    src = text_files.select("file_id", landed_name("file_name").alias("file"),
-                            codec_of("file_name").alias("codec"), "content")
-    return src.mapInArrow(_line_batches, LINES_SCHEMA)
+    return readable_lines(cut_lineage(decode_files(files)))
 
 
 def land_text(lines: DataFrame, out_dir: str) -> None:
     """Write each landed file's lines, in order, as plain text under
-    ``out_dir/file=<landed name>/``.  Lines of one input file come from one
-    task, so sorting within partitions keeps them in order without a shuffle."""
+    ``out_dir/file=<landed name>/``, which must not exist yet.  Lines of one input file
+    come from one task, so sorting within partitions keeps them in order without a shuffle."""
     (lines.sortWithinPartitions("file", "file_id", "line_no").select("file", "line")
-     .write.mode("overwrite").partitionBy("file").option("lineSep", "\n").text(out_dir))
+     .write.partitionBy("file").option("lineSep", "\n").text(out_dir))
 
 
 def _entry_batches(batches):
@@ -242,5 +264,5 @@ def decompress_files(spark, path: str, out: str | None = None) -> DataFrame:
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(landed_name(F.col("_metadata.file_name")).alias("file"), F.col("value").alias("line")))
     if out is not None:
-        lines.write.mode("overwrite").partitionBy("file").option("lineSep", "\n").text(out)
+        lines.write.partitionBy("file").option("lineSep", "\n").text(out)
     return lines

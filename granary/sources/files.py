@@ -58,7 +58,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
      .csv(path))
 
 
-def write_text(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t", mode: str = "overwrite",
+def write_text(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t", mode: str = "error",
                single_file: bool = False) -> None:
     """Write ``cols`` joined by ``sep`` as one text line per row; a null
     is an empty field.

@@ -249,3 +249,23 @@ def test_remaining_paths(spark, sf_dir):
     write_csv(small, os.path.join(work, "csv"), mode="overwrite")
     inferred = read_csv(spark, os.path.join(work, "csv"), infer=True)
     assert dict(inferred.dtypes) == {"a": "int", "b": "double", "c": "string"}
+
+
+def test_lines_read_before_the_damage_are_dropped(spark):
+    import gzip
+
+    # Made-up text, long enough that lines leave the task before the cut-off end is reached.
+    text = b"".join(b"line %d of a made-up file\n" % n for n in range(30_000))
+    whole = gzip.compress(text)
+    files = spark.createDataFrame(
+        [(1, "a.txt.gz", 200, whole), (2, "b.txt.gz", 200, whole[:-40]), (3, "c.txt", 200, b"x\n\ny"),
+         (3, "d.txt.bz2", 200, b"not bzip2"), (4, "e.txt", 404, None), (5, "f.txt", 200, b"")],
+        "file_id long, file_name string, http_status int, content binary")
+    decoded = A.cut_lineage(A.decode_files(files))
+    lines = A.readable_lines(decoded)
+    assert {r.file: r["count"] for r in lines.groupBy("file").count().collect()} == {"a.txt": 30_000, "c.txt": 3}
+    assert [r.line for r in lines.where("file = 'c.txt'").orderBy("line_no").collect()] == ["x", "", "y"]
+    columns = ["file_name", "status", "units"]
+    status = sorted(map(tuple, decoded.where("status is not null").select(columns).collect()))
+    assert status == sorted(map(tuple, A.inspect_files(files).select(columns).collect()))
+    assert [s for _, s, _ in status] == ["ok", "corrupt", "ok", "corrupt", "failed", "empty"]
