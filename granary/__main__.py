@@ -2,8 +2,12 @@
 
     python -m granary list
     python -m granary JOB BASE_DIR --out PATH [--format parquet|json|csv] [--show N]
+    python -m granary edges_at_city BASE_DIR --city NAME --show 2
+    python -m granary route_matches BASE_DIR --route A B C --out PATH
+    python -m granary top_words_of_text_folder TEXT_FOLDER --out PATH
 
-``BASE_DIR`` is the folder holding the input tables.  Use ``spark-submit``
+``BASE_DIR`` is the folder holding the input tables; the last job reads text
+files instead and writes its report as text.  ``PATH`` must not exist yet.  Use ``spark-submit``
 (with ``--py-files`` for the package) to run on a cluster; set
 ``spark.checkpoint.dir`` to a shared folder there.
 """
@@ -41,24 +45,42 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("base_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--city", help="city of a route-graph job (default: the busiest)")
+    parser.add_argument("--route", nargs=3, metavar=("A", "B", "C"), help="cities of a two-leg route")
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
     args = parser.parse_args(argv)
     known = jobs()
+    report = words.top_words_of_text_folder
     if args.job == "list":
         for name in sorted(known):
             doc = (inspect.getdoc(known[name]) or "").splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
+        print(f"{report.__name__}: {inspect.getdoc(report).splitlines()[0]}")
         return 0
-    if args.job not in known or not args.base_dir:
+    if args.job not in {*known, report.__name__} or not args.base_dir:
         parser.error(f"unknown job {args.job!r} or missing BASE_DIR (try 'list')")
+    chosen = {k: v for k, v in (("city", args.city), ("route", args.route and tuple(args.route))) if v}
+    if args.job == report.__name__:
+        if not args.out:
+            parser.error(f"{args.job} needs --out")
+        accepted = {}
+    else:
+        accepted = inspect.signature(known[args.job]).parameters
+    if not set(chosen) <= set(accepted):
+        parser.error(f"{args.job} takes no {' or '.join(sorted(set(chosen) - set(accepted)))}")
     from granary.session import build_session
 
     spark = build_session(app_name=f"granary-{args.job}")
-    result = known[args.job](spark, args.base_dir)
+    if args.job == report.__name__:
+        top = report(spark, args.base_dir, args.out)
+        if args.show:
+            top.show(args.show, truncate=False)
+        return 0
+    result = known[args.job](spark, args.base_dir, **chosen)
     if args.show:
         result.show(args.show, truncate=False)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.out)

@@ -197,6 +197,7 @@ def flight_graph_report_job(g: G.Graph, city: str | None = None,
     return out
 
 
-def flight_graph_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry job: the route-graph report for the busiest city and route."""
-    return flight_graph_report_job(flight_graph(spark, base_dir))
+def flight_graph_report(spark: SparkSession, base_dir: str, city: str | None = None,
+                        route: tuple[str, str, str] | None = None) -> DataFrame:
+    """Entry job: the route-graph report for one city and route (default: the busiest)."""
+    return flight_graph_report_job(flight_graph(spark, base_dir), city, route)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from granary.__main__ import jobs, main
 
 
@@ -12,7 +14,8 @@ def test_jobs_are_listed():
     names = set(jobs())
     assert {"word_counts", "flight_graph_report", "publish_post_sentiment", "posts_csv_round_trip"} <= names
     assert "book_lines" not in names and "flight_graph" not in names
-    assert len(names) == 62
+    assert "sentence_sentiment_by_join" in names
+    assert len(names) == 63
 
 
 def test_run_writes_result(spark, sf_dir):
@@ -20,3 +23,19 @@ def test_run_writes_result(spark, sf_dir):
     assert main(["route_graph_size", sf_dir, "--out", out, "--format", "json"]) == 0
     row = spark.read.json(out).first()
     assert row.vertices > 0 and row.edges >= row.vertices
+
+
+def test_word_report_on_a_text_folder(spark, tmp_path):
+    (tmp_path / "books").mkdir()
+    (tmp_path / "books" / "one.txt").write_text("Harbour lights, harbour winds\nlanterns\n")
+    out = str(tmp_path / "report")
+    assert main(["top_words_of_text_folder", str(tmp_path / "books"), "--out", out]) == 0
+    assert [r.value for r in spark.read.text(out).collect()] == ["harbour\t2", "lanterns\t1", "lights\t1"]
+
+
+def test_city_of_a_graph_job(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "edges")
+    assert main(["edges_at_city", sf_dir, "--city", "no such city", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 0
+    with pytest.raises(SystemExit):
+        main(["word_counts", sf_dir, "--city", "no such city"])
