@@ -5,9 +5,13 @@
     python -m granary edges_at_city BASE_DIR --city NAME --show 2
     python -m granary route_matches BASE_DIR --route A B C --out PATH
     python -m granary top_words_of_text_folder TEXT_FOLDER --out PATH
+    python -m granary basket_recommendations ORDER_LINES.csv PRODUCTS.csv --out PATH
+    python -m granary label_new_messages MESSAGES.csv --out PATH
+    python -m granary route_graph_report_for_city FLIGHTS.csv --city NAME --route A B C --out PATH
 
-``BASE_DIR`` is the folder holding the input tables; the last job reads text
-files instead and writes its report as text.  ``PATH`` must not exist yet.  Use ``spark-submit``
+``BASE_DIR`` is the folder holding the input tables, as Parquet or as CSV with
+a header; the last four jobs read files instead.  ``PATH`` must not exist yet;
+jobs that write reports of their own put them there.  Use ``spark-submit``
 (with ``--py-files`` for the package) to run on a cluster; set
 ``spark.checkpoint.dir`` to a shared folder there.
 """
@@ -39,47 +43,50 @@ def jobs() -> dict[str, object]:
     return found
 
 
+def file_jobs() -> dict[str, object]:
+    """Jobs ``(spark, input path, ..., out_dir) -> DataFrame`` that start from text or CSV files."""
+    return {fn.__name__: fn for fn in (words.top_words_of_text_folder, baskets.basket_recommendations,
+                                       classify.label_new_messages, graph.route_graph_report_for_city)}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="granary", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("base_dir", nargs="?", help="folder holding the input tables")
+    parser.add_argument("inputs", nargs="*", help="folder holding the input tables, or the files that the job reads")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    parser.add_argument("--city", help="city of a route-graph job (default: the busiest)")
+    parser.add_argument("--city", help="city of a route-graph job")
     parser.add_argument("--route", nargs=3, metavar=("A", "B", "C"), help="cities of a two-leg route")
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
     args = parser.parse_args(argv)
-    known = jobs()
-    report = words.top_words_of_text_folder
+    known = jobs() | file_jobs()
     if args.job == "list":
         for name in sorted(known):
             doc = (inspect.getdoc(known[name]) or "").splitlines()
             print(f"{name}: {doc[0] if doc else ''}")
-        print(f"{report.__name__}: {inspect.getdoc(report).splitlines()[0]}")
         return 0
-    if args.job not in {*known, report.__name__} or not args.base_dir:
-        parser.error(f"unknown job {args.job!r} or missing BASE_DIR (try 'list')")
+    if args.job not in known:
+        parser.error(f"unknown job {args.job!r} (try 'list')")
+    accepted = inspect.signature(known[args.job]).parameters
+    needed = [p.name for p in list(accepted.values())[1:] if p.default is inspect.Parameter.empty]
+    if "out_dir" in needed and not args.out:
+        parser.error(f"{args.job} needs --out")
+    paths = [name for name in needed if name != "out_dir"]
+    if len(args.inputs) != len(paths):
+        parser.error(f"{args.job} takes {' '.join(paths).upper()}")
     chosen = {k: v for k, v in (("city", args.city), ("route", args.route and tuple(args.route))) if v}
-    if args.job == report.__name__:
-        if not args.out:
-            parser.error(f"{args.job} needs --out")
-        accepted = {}
-    else:
-        accepted = inspect.signature(known[args.job]).parameters
     if not set(chosen) <= set(accepted):
         parser.error(f"{args.job} takes no {' or '.join(sorted(set(chosen) - set(accepted)))}")
+    writes_itself = "out_dir" in accepted
+    if writes_itself and args.out:
+        chosen["out_dir"] = args.out
     from granary.session import build_session
 
     spark = build_session(app_name=f"granary-{args.job}")
-    if args.job == report.__name__:
-        top = report(spark, args.base_dir, args.out)
-        if args.show:
-            top.show(args.show, truncate=False)
-        return 0
-    result = known[args.job](spark, args.base_dir, **chosen)
+    result = known[args.job](spark, **dict(zip(paths, args.inputs)), **chosen)
     if args.show:
         result.show(args.show, truncate=False)
-    if args.out:
+    if args.out and not writes_itself:
         writer = result.write
         if args.format == "csv":
             writer = writer.option("header", True)

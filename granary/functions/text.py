@@ -50,11 +50,12 @@ def trim_whitespace(text: Column | str) -> Column:
 def split_dropping_trailing(text: Column | str, separator: str) -> Column:
     """Split at every match of a one-character regex, dropping trailing empty strings.
 
-    Leading and inner empty strings stay.  Text that is empty or made only of
-    separators gives an empty array.
+    Leading and inner empty strings stay.  Text made only of separators gives
+    an empty array; empty text has no separator and gives one empty string.
     """
     stripped = F.regexp_replace(_col(text), f"{separator}+\\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, separator))
+    only_separators = (stripped == "") & (_col(text) != "")
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, separator))
 
 
 def word_break(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ distributed pass and grows conditional trees partitioned by item.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.scores import format_itemset, format_rule
@@ -77,6 +77,26 @@ def mine_baskets(baskets: DataFrame, min_support: float = 0.01,
     return itemsets, rules_from_itemsets(itemsets, min_confidence)
 
 
+def recommend_items(baskets: DataFrame, itemsets: DataFrame, rules: DataFrame, basket: str = "order_id") -> DataFrame:
+    """``basket, item, confidence, rank``: what the rules suggest to each basket.
+
+    A rule applies to a basket that holds its whole antecedent and lacks its
+    consequent.  Rules are found by a join on the rarest item of their
+    antecedent, so a basket meets few rules that do not apply.  An item that
+    several rules suggest has the highest of their confidences; ties in rank
+    go by name.
+    """
+    counts = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("x"), "freq")
+    by_item = rules.select("antecedent", "consequent", "confidence", F.explode("antecedent").alias("x")).join(counts, "x")
+    keyed = by_item.groupBy("antecedent", "consequent", "confidence").agg(F.min(F.struct("freq", "x"))["x"].alias("x"))
+    keyed = keyed.select("x", "antecedent", F.col("consequent")[0].alias("item"), "confidence")
+    met = baskets.select(basket, "items", F.explode("items").alias("x")).join(keyed, "x")
+    applies = (F.forall("antecedent", lambda x: F.array_contains("items", x)) & ~F.array_contains("items", F.col("item")))
+    best = met.where(applies).groupBy(basket, "item").agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy(basket).orderBy(F.col("confidence").desc(), "item")
+    return best.withColumn("rank", F.row_number().over(order))
+
+
 def render_mining(itemsets: DataFrame, rules: DataFrame) -> DataFrame:
     """``kind, rendered, value``: itemsets as ``[a,b]`` with their count, rules
     as ``[a,b]=>[c]`` with their confidence."""

@@ -196,6 +196,61 @@ def top_ranked(ranks: DataFrame, k: int = 10, name: str = "city") -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("id").alias(name), "pagerank")
 
 
+def path_counts(g: Graph, max_legs: int) -> DataFrame:
+    """``start, end, legs, n_paths``: paths of 1 to ``max_legs`` edges between vertices.
+
+    A path may repeat vertices and edges; parallel edges make separate paths.
+    Paths of k edges are those of k - 1 edges joined with the edge table on
+    the vertex where they end, summed per pair of ends, so a round handles
+    pairs of vertices and never single paths.
+    """
+    if max_legs < 1:
+        raise ValueError("max_legs must be at least 1")
+    single = cut_lineage(_edges_between_vertices(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
+    step = single.select(F.col("src").alias("end"), F.col("dst").alias("next"), "m")
+    last = single.select(F.col("src").alias("start"), F.col("dst").alias("end"), F.col("m").alias("n_paths"))
+    found = last.withColumn("legs", F.lit(1))
+    for legs in range(2, max_legs + 1):
+        last = cut_lineage(last.join(step, "end").groupBy("start", F.col("next").alias("end"))
+                           .agg(F.sum(F.col("n_paths") * F.col("m")).alias("n_paths")))
+        found = found.unionByName(last.withColumn("legs", F.lit(legs)))
+    return found.select("start", "end", "legs", "n_paths")
+
+
+def fewest_legs(edges: DataFrame, start: str) -> DataFrame:
+    """``id, legs, n_routes``: the fewest edges from ``start`` to every vertex
+    that can be reached, and the number of vertex sequences that short.
+
+    Parallel edges count as one.  Each round joins the vertices found in the
+    round before with their edges, adds up the routes per destination and
+    keeps the destinations not seen before.  There are as many rounds as legs
+    to the farthest vertex.  A start without edges gives no row.
+    """
+    legs = cut_lineage(edges.select("src", "dst").where("src is not null and dst is not null and src != dst").distinct())
+    begins = edges.where((F.col("src") == start) | (F.col("dst") == start)).limit(1)
+    last = cut_lineage(begins.select(F.lit(start).alias("id"), F.lit(0).alias("legs"), F.lit(1).cast("long").alias("n_routes")))
+    found = last
+    while not last.isEmpty():
+        reached = last.join(legs, F.col("id") == F.col("src")).groupBy("dst").agg(
+            (F.first("legs") + 1).alias("legs"), F.sum("n_routes").alias("n_routes"))
+        last = cut_lineage(reached.withColumnRenamed("dst", "id").join(found.select("id"), "id", "left_anti"))
+        found = found.union(last)
+    return found
+
+
+def first_route(g: Graph) -> tuple[str, str, str] | None:
+    """The first three different vertices A, B, C in ascending order with edges A->B and B->C."""
+    e = _edges_between_vertices(g).select("src", "dst").where("src != dst").distinct()
+    # Of the ways on from B only the two smallest can matter: A itself may be one.
+    onward = e.groupBy(F.col("src").alias("b")).agg(F.min("dst").alias("c"))
+    other = (e.join(onward, F.col("src") == F.col("b")).where("dst != c")
+             .groupBy("b").agg(F.min("dst").alias("other")))
+    legs = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).join(onward, "b").join(other, "b", "left")
+    c = F.when(F.col("c") != F.col("a"), F.col("c")).otherwise(F.col("other"))
+    row = legs.select("a", "b", c.alias("c")).where("c is not null").agg(F.min(F.struct("a", "b", "c")).alias("r")).first()
+    return None if row["r"] is None else tuple(row["r"])
+
+
 def busiest_vertex(g: Graph) -> str | None:
     """The vertex with the most leaving edges (ties by name)."""
     row = (g.edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))

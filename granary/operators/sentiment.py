@@ -16,13 +16,13 @@ from granary.operators.lexicon import word_values
 
 
 def sentence_scores(df: DataFrame, words: DataFrame, text: str = "text", out: str = "scores") -> DataFrame:
-    """Adds ``out`` (``array<int>``): the mapped class of every sentence, in order.
+    """Replaces ``text`` by ``out`` (``array<int>``): the mapped class of every sentence, in order.
 
-    All columns travel with the exploded tokens, so select only those that
-    are needed.  Repeated rows each give a row; a text without sentences
-    gives an empty array.
+    The other columns travel with the exploded tokens, so select only those
+    that are needed; the text itself does not.  Repeated rows each give a row;
+    a text without sentences gives an empty array.
     """
-    row = [*df.columns, "_row"]
+    row = [*(c for c in df.columns if c != text), "_row"]
     sentences = df.withColumn("_row", F.monotonically_increasing_id()).select(
         *row, F.posexplode_outer(split_sentences(text)).alias("_no", "_sentence"))
     tokens = sentences.select(*row, "_no", F.explode_outer(lexicon_tokens("_sentence")).alias("_word"))

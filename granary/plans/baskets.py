@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from granary.operators import baskets as B
-from granary.session import fresh_work_dir
-from granary.sources.files import write_csv
-from granary.sources.tables import read_table
+from granary.session import cut_lineage, fresh_work_dir
+from granary.sources.files import read_csv_columns, write_csv
+from granary.sources.tables import SCHEMAS, read_table
 from granary.functions.scores import format_itemset, format_rule
 
 # DuckDB: baskets, then frequent itemsets level by level (every extension of a
@@ -99,7 +99,23 @@ def basket_rule_mining_job(spark: SparkSession, order_lines: DataFrame, products
     return B.render_mining(itemsets, rules)
 
 
-def basket_rule_mining(spark: SparkSession, base_dir: str) -> DataFrame:
+def basket_recommendations(spark: SparkSession, order_lines: str, products: str, out_dir: str,
+                           min_support: float = 0.01, min_confidence: float = 0.22) -> DataFrame:
+    """Entry job: suggest products to every order by the rules mined from all orders.
+
+    Reads order lines and products from CSV files with a header and writes
+    ``order_id, item, confidence, rank`` as CSV to a new folder."""
+    lines, names = SCHEMAS["order_lines"], SCHEMAS["products"]
+    named = B.attach_item_names(read_csv_columns(spark, order_lines, [lines["order_id"], lines["product_id"]]),
+                                read_csv_columns(spark, products, [names["product_id"], names["product_name"]]))
+    bk = cut_lineage(B.build_baskets(named))
+    itemsets, rules = B.mine_baskets(bk, min_support, min_confidence)
+    found = cut_lineage(B.recommend_items(bk, itemsets, rules))
+    write_csv(found, out_dir, mode="error")
+    return found
+
+
+def basket_rule_mining(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: mine the order baskets and write itemsets and rules."""
     return basket_rule_mining_job(spark, read_table(spark, base_dir, "order_lines"),
-                                  read_table(spark, base_dir, "products"), fresh_work_dir(spark, "basket_mining"))
+                                  read_table(spark, base_dir, "products"), out_dir or fresh_work_dir(spark, "basket_mining"))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import classify as C
-from granary.session import fresh_work_dir
-from granary.sources.tables import read_table
+from granary.session import cut_lineage, fresh_work_dir
+from granary.sources.files import read_csv_columns
+from granary.sources.tables import SCHEMAS, read_table
 
 
 def prepared_posts(spark: SparkSession, base_dir: str) -> C.PreparedPosts:
@@ -66,10 +67,37 @@ def sentiment_classifier_job(spark: SparkSession, posts: DataFrame, out_dir: str
     return metrics
 
 
-def sentiment_classifier_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def sentiment_classifier_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: held-out accuracy, weighted F1, precision and recall of both classifiers."""
     posts = read_table(spark, base_dir, "airline_posts")
-    return sentiment_classifier_job(spark, posts, fresh_work_dir(spark, "sentiment_classifier"))
+    return sentiment_classifier_job(spark, posts, out_dir or fresh_work_dir(spark, "sentiment_classifier"))
+
+
+def label_new_messages(spark: SparkSession, messages: str, out_dir: str) -> DataFrame:
+    """Entry job: learn sentiment from annotated messages and label the others.
+
+    Reads ``message_id, sentiment, text`` from CSV files with a header.  About
+    a fifth of the annotated messages, picked by their ids, is held out.  The
+    fitted model goes to ``out_dir/model`` and is loaded from there to label
+    the held-out and the unannotated messages; ``out_dir/report`` gets the
+    held-out accuracy.  Returns ``message_id, label, prediction``."""
+    fields = SCHEMAS["service_messages"]
+    rows = read_csv_columns(spark, messages, [fields[c] for c in ("message_id", "sentiment", "text")])
+    rows = cut_lineage(rows.where("text is not null").distinct())
+    annotated = rows.where("sentiment is not null")
+    if annotated.isEmpty():
+        raise ValueError(f"no annotated messages in {messages}")
+    prepared = C.prepare_posts(annotated, "message_id", "text", "sentiment")
+    C.save_model(C.train_bayes(prepared), f"{out_dir}/model")
+
+    known = F.col("sentiment").isNotNull()
+    others = rows.where(~known | (C.split_side("message_id") == "test"))
+    labelled = cut_lineage(C.predict(C.load_model(spark, f"{out_dir}/model"), C.with_terms(
+        others.withColumnRenamed("sentiment", "label")), "message_id"))
+    accuracy = held_out_accuracy(labelled.where("label is not null"))
+    line = "no messages held out" if accuracy is None else f"held-out accuracy: {accuracy * 100:.2f}%"
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(f"{out_dir}/report")
+    return labelled
 
 
 def held_out_accuracy(predictions: DataFrame) -> float:

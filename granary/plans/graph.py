@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import graph as G
-from granary.sources.tables import read_table
+from granary.session import cut_lineage
+from granary.sources.files import read_csv_columns, write_csv
+from granary.sources.tables import SCHEMAS, read_table
 
 # DuckDB: the route graph.
 _GRAPH_CTE = """
@@ -165,14 +167,11 @@ def top_pagerank_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.top_ranked(G.pagerank(flight_graph(spark, base_dir, "origins")), 10)
 
 
-def flight_graph_report_job(g: G.Graph, city: str | None = None,
-                            route: tuple[str, str, str] | None = None) -> DataFrame:
+def graph_report(g: G.Graph, city: str | None, route: tuple[str, str, str] | None) -> DataFrame:
     """``metric, subject, value`` rows: size, one city's edges, a route's
-    matches, top degrees and the ten highest PageRanks.  The graph is
-    materialized once and every statistic reads that copy."""
-    g = g.checkpointed()
-    city = city if city is not None else G.busiest_vertex(g)
-    route = route or G.busiest_route(g)
+    matches, top degrees and the ten highest PageRanks.  Without a city or a
+    route, their rows are left out.  Several statistics read the graph, so
+    pass one that is checkpointed."""
     size = G.graph_size(g)
     parts = [
         size.select(F.lit("vertices").alias("metric"), F.lit(None).cast("string").alias("subject"),
@@ -200,4 +199,36 @@ def flight_graph_report_job(g: G.Graph, city: str | None = None,
 def flight_graph_report(spark: SparkSession, base_dir: str, city: str | None = None,
                         route: tuple[str, str, str] | None = None) -> DataFrame:
     """Entry job: the route-graph report for one city and route (default: the busiest)."""
-    return flight_graph_report_job(flight_graph(spark, base_dir), city, route)
+    g = flight_graph(spark, base_dir).checkpointed()
+    return graph_report(g, city if city is not None else G.busiest_vertex(g), route or G.busiest_route(g))
+
+
+def route_graph_report_for_city(spark: SparkSession, flights: str, out_dir: str, city: str | None = None,
+                                route: tuple[str, str, str] | None = None) -> DataFrame:
+    """Entry job: the route-graph report on a CSV file of flights, written as CSV to a new folder.
+
+    ``flights`` has a header that names the two airport and the two city
+    columns, in any order and among any others.  Without a route the first
+    one by name is taken, and without a city the route's first city."""
+    columns = ("origin_airport_id", "origin_city_name", "dest_airport_id", "dest_city_name")
+    g = G.route_graph(read_csv_columns(spark, flights, [SCHEMAS["flights"][c] for c in columns])).checkpointed()
+    route = route or G.first_route(g)
+    report = cut_lineage(graph_report(g, city if city is not None else route and route[0], route))
+    write_csv(report.coalesce(1), out_dir, mode="error")
+    return report
+
+
+def fewest_flights_from_city(spark: SparkSession, base_dir: str, city: str | None = None) -> DataFrame:
+    """The fewest flights from one city (default: the first by name) to every
+    other, and the number of routes that short."""
+    edges = flight_graph(spark, base_dir).edges
+    if city is None:
+        city = edges.agg(F.min("src")).first()[0]
+    found = G.fewest_legs(edges, city if city is not None else "")
+    return found.select(F.col("id").alias("city"), F.col("legs").alias("flights"), "n_routes")
+
+
+def city_paths_by_length(spark: SparkSession, base_dir: str, max_legs: int = 5) -> DataFrame:
+    """Ways to get from any city to any city with one up to ``max_legs`` flights."""
+    found = G.path_counts(flight_graph(spark, base_dir), max_legs)
+    return found.select(F.col("start").alias("start_city"), F.col("end").alias("end_city"), "legs", "n_paths")

@@ -48,9 +48,9 @@ def land_compressed_job(files: DataFrame, out_dir: str) -> DataFrame:
     return lines
 
 
-def land_compressed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def land_compressed_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: decompress fetched text files and land them as plain text."""
-    return land_compressed_job(archive_files(spark, base_dir), fresh_work_dir(spark, "land_compressed"))
+    return land_compressed_job(archive_files(spark, base_dir), out_dir or fresh_work_dir(spark, "land_compressed"))
 
 
 def unzip_job(files: DataFrame, out_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def unzip_job(files: DataFrame, out_dir: str) -> DataFrame:
             .select("file_id", "archive", "entry_no", "member", "size", "content"))
 
 
-def unzip_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+def unzip_archives(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored file member of every fetched ZIP archive."""
-    return unzip_job(archive_files(spark, base_dir), fresh_work_dir(spark, "unzip_archives"))
+    return unzip_job(archive_files(spark, base_dir), out_dir or fresh_work_dir(spark, "unzip_archives"))
 
 
 def ingested_top_words(spark: SparkSession, base_dir: str) -> DataFrame:

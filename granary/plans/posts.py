@@ -38,9 +38,10 @@ CLEAN_POST_TEXT_SQL = (f"SELECT tweet_id, translate(text, {PUNCT_SQL}, '') AS cl
                        "FROM airline_posts WHERE text IS NOT NULL")
 WS = "[ \\t\\n\\v\\f\\r]"
 POST_WHITESPACE_TOKENS_SQL = f"""
-WITH c AS (SELECT tweet_id, regexp_replace(lower(translate(text, {PUNCT_SQL}, '')), '{WS}+$', '') AS s
-           FROM airline_posts WHERE text IS NOT NULL)
-SELECT tweet_id, CASE WHEN s = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(s, '{WS}') END AS tokens FROM c
+WITH c AS (SELECT tweet_id, lower(translate(text, {PUNCT_SQL}, '')) AS s FROM airline_posts WHERE text IS NOT NULL)
+SELECT tweet_id, CASE WHEN regexp_full_match(s, '{WS}+') THEN []::VARCHAR[]
+                 ELSE regexp_split_to_array(regexp_replace(s, '{WS}+$', ''), '{WS}') END AS tokens
+FROM c
 """
 SENTIMENT_LABEL_INDEX_SQL = """
 WITH c AS (SELECT airline_sentiment AS label, count(*)::BIGINT AS n FROM airline_posts WHERE text IS NOT NULL

@@ -85,6 +85,6 @@ def top_rated_movies_job(spark: SparkSession, lines: DataFrame, out_dir: str, k:
     return top
 
 
-def top_rated_movies_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_rated_movies_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: the 20 movies with the highest mean rating, as a report."""
-    return top_rated_movies_job(spark, rating_lines(spark, base_dir), fresh_work_dir(spark, "top_rated_movies"))
+    return top_rated_movies_job(spark, rating_lines(spark, base_dir), out_dir or fresh_work_dir(spark, "top_rated_movies"))

@@ -83,14 +83,13 @@ def lexicon(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.lexicon_words(read_table(spark, base_dir, "lexicon_lines"))
 
 
-def _post_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _post_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The post table as a streaming frame.
 
     The path is a pattern that only the table matches: a file source accepts
     a single file no other way, and a folder's files all belong to it."""
     path = table_path(base_dir, "post_stream")
-    return ST.post_source(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS["post_stream"],
-                          max_files_per_trigger=max_files_per_trigger)
+    return ST.post_source(spark, f"{path[:-1]}[{path[-1]}]", SCHEMAS["post_stream"])
 
 
 def lexicon_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,14 +139,29 @@ def sentence_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
                       "post_id bigint, scores array<int>", "sentence_sentiment")
 
 
-def sentence_sentiment_by_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sentence classes by the word lists that hold all inflected forms.
+def sentence_sentiment_of_feed(spark: SparkSession, feed: str, lexicon_lines: DataFrame,
+                               max_files_per_trigger: int = 200) -> DataFrame:
+    """Sentence classes of the kept posts in a folder of files, by word lists of any size.
 
-    Takes at most 200 files per micro-batch, so that a long feed is worked
-    off in steps."""
-    words = L.lexicon_words(read_table(spark, base_dir, "wide_lexicon_lines"))
-    return _score_all(spark, _post_stream(spark, base_dir, max_files_per_trigger=200), words, _post_scores,
-                      "post_id bigint, scores array<int>", "sentence_sentiment_by_join")
+    The folder is read oldest file first, at most ``max_files_per_trigger``
+    files in a micro-batch, so that a long feed is worked off in steps."""
+    stream = ST.post_source(spark, feed, SCHEMAS["post_stream"], max_files_per_trigger=max_files_per_trigger)
+    return _score_all(spark, stream, L.lexicon_words(lexicon_lines), _post_scores,
+                      "post_id bigint, scores array<int>", "sentence_sentiment_of_feed")
+
+
+def keyword_sentiment_by_hour(spark: SparkSession, feed: str, lexicon_lines: DataFrame, out_dir: str,
+                              keywords: tuple[str, ...] = ("delay", "flight", "weather"),
+                              max_files_per_trigger: int = 200) -> DataFrame:
+    """Entry job: how many English posts mention each keyword per hour, and how positive they are.
+
+    Reads the posts that have arrived in the folder ``feed`` since the last
+    run with the same ``out_dir``, which holds the progress and the results,
+    and returns the trend over all posts so far."""
+    stream = ST.post_source(spark, feed, SCHEMAS["post_stream"], max_files_per_trigger=max_files_per_trigger)
+    ST.start_keyword_trend(stream, L.lexicon_words(lexicon_lines), keywords, f"{out_dir}/posts",
+                           f"{out_dir}/checkpoint").awaitTermination()
+    return ST.keyword_trend(spark, f"{out_dir}/posts")
 
 
 def sentiment_messages(spark: SparkSession, base_dir: str) -> DataFrame:

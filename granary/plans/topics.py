@@ -17,9 +17,9 @@ WS = "[ \\t\\n\\v\\f\\r]"
 _CLAUSES_CTE = SCORED_POSTS_CTE + f""",
 ext AS MATERIALIZED (SELECT row_number() OVER () AS rid, s.side, p.tweet_id, p.text
                      FROM scored p JOIN sides s ON p.airline = s.airline),
-stripped AS (SELECT rid, side, tweet_id, regexp_replace(text, ',+$', '') AS t FROM ext),
-parts AS (SELECT rid, side, tweet_id, CASE WHEN t = '' THEN []::VARCHAR[] ELSE string_split(t, ',') END AS cl
-          FROM stripped),
+parts AS (SELECT rid, side, tweet_id, CASE WHEN regexp_full_match(text, ',+') THEN []::VARCHAR[]
+                                      ELSE string_split(regexp_replace(text, ',+$', ''), ',') END AS cl
+          FROM ext),
 clauses AS (
   SELECT rid, side, tweet_id, (generate_subscripts(cl, 1) - 1)::INTEGER AS clause_no, unnest(cl) AS clause
   FROM parts),
@@ -79,7 +79,7 @@ def extreme_topics_job(spark: SparkSession, posts_by_side: DataFrame, out_dir: s
     return topics
 
 
-def airline_extreme_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+def airline_extreme_topics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: three topics for the best- and for the worst-rated airline."""
     return extreme_topics_job(spark, extreme_airline_posts_frame(spark, base_dir),
-                              fresh_work_dir(spark, "airline_topics"))
+                              out_dir or fresh_work_dir(spark, "airline_topics"))

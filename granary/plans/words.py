@@ -40,7 +40,7 @@ TOP_WORDS_SQL = "WITH " + _WORDS_CTE + """
 SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word ORDER BY n DESC, word LIMIT 20
 """
 
-# The bounded-memory top 20 returns exact counts (certified, or computed exactly when the certificate fails).
+# The sketch of the bounded-memory top 20 counts exactly while it can follow every word.
 APPROX_TOP_WORDS_SQL = "WITH " + _WORDS_CTE + """
 SELECT word, count(*)::DOUBLE AS n_estimate FROM words GROUP BY word ORDER BY count(*) DESC, word LIMIT 20
 """
@@ -101,10 +101,10 @@ def top_words_report_job(spark: SparkSession, lines: DataFrame, out_dir: str, te
     return top
 
 
-def top_words_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_words_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entry job: the 20 most frequent counted words across all book lines,
-    written as a word-tab-count report under a fresh work folder."""
-    out = fresh_work_dir(spark, "top_words_report")
+    written as a word-tab-count report to ``out_dir`` (default: a fresh work folder)."""
+    out = out_dir or fresh_work_dir(spark, "top_words_report")
     return top_words_report_job(spark, book_lines(spark, base_dir), out)
 
 

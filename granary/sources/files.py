@@ -45,6 +45,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+def read_csv_columns(spark: SparkSession, path: str, fields: Sequence[T.StructField]) -> DataFrame:
+    """The named columns of header CSV files, cast to their types.
+
+    Columns are found by the names in the header, so their order and any
+    further columns do not matter.  A value that does not fit its type is an
+    error.
+    """
+    table = read_csv(spark, path)
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
     """Header CSV sink that reads back losslessly with ``read_csv``.
 
@@ -58,6 +69,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "append") -> None:
      .csv(path))
 
 
+def write_text_by_group(df: DataFrame, path: str, group: str, text: str, order: str,
+                        codecs: Sequence[str] = ("none", "gzip", "bzip2")) -> None:
+    """One text file per value of ``group``, under ``path/group=<value>/``, its lines by ``order``.
+
+    The groups take turns at the compression codecs, by the hash of their
+    value; each file's extension tells its codec.
+    """
+    turn = F.pmod(F.hash(group), F.lit(len(codecs)))
+    for i, codec in enumerate(codecs):
+        (df.where(turn == i).select(group, order, F.col(text).alias("value"))
+         .repartition(group).sortWithinPartitions(group, order).select(group, "value")
+         .write.mode("append").partitionBy(group).option("compression", codec).text(path))
+
+
 def write_text(df: DataFrame, path: str, cols: Sequence[str], sep: str = "\t", mode: str = "error",
                single_file: bool = False) -> None:
     """Write ``cols`` joined by ``sep`` as one text line per row; a null

@@ -6,10 +6,12 @@ fails fast when an upstream export changes shape.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from granary.session import table_path
+from granary.sources.files import read_csv_columns
 
 SCHEMAS: dict[str, T.StructType] = {
     "book_lines": T.StructType([
@@ -78,6 +80,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]),
+    "service_messages": T.StructType([
+        T.StructField("message_id", T.LongType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("airline", T.StringType()),
+        T.StructField("sentiment", T.StringType()),
+        T.StructField("text", T.StringType()),
+    ]),
     "archive_files": T.StructType([
         T.StructField("file_id", T.LongType()),
         T.StructField("url", T.StringType()),
@@ -108,11 +117,20 @@ SPREAD_TABLES = frozenset({"book_lines"})
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool | None = None) -> DataFrame:
-    """Read one of the project's Parquet tables with its declared schema.
+    """Read one of the project's tables with its declared schema.
+
+    The table is ``<name>.parquet`` or, if there is none, ``<name>.csv``: a
+    header CSV file, or a folder of them, whose columns are found by name.
 
     ``spread_small`` (default: only for ``SPREAD_TABLES``) spreads a scan
     with fewer splits than the session's parallelism over the cores."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    try:
+        df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = read_csv_columns(spark, f"{path.removesuffix('.parquet')}.csv", SCHEMAS[name].fields)
     if spread_small is None:
         spread_small = name in SPREAD_TABLES
     return spread(df) if spread_small else df

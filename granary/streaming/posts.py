@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from granary.functions.text import split_on_space
+from granary.functions.text import lexicon_tokens, mentions_any, split_on_space
+from granary.operators.lexicon import text_score_table
 from granary.operators.posts import filter_keywords, filter_language
 from granary.operators.sentiment import sentence_scores
 
@@ -67,7 +68,7 @@ def start_scoring(stream: DataFrame, words: DataFrame, render: Callable[[DataFra
                   options: dict[str, str] | None = None) -> StreamingQuery:
     """Score the sentences of a post stream and write what ``render`` makes of it.
 
-    ``render`` gets post_id, received_at, text and scores of one micro-batch in
+    ``render`` gets post_id, received_at and scores of one micro-batch in
     received_at order.  Files go to ``sink/batch_id=<n>``; for Kafka the
     servers and the topic are given in ``options``.
     """
@@ -83,6 +84,47 @@ def start_scoring(stream: DataFrame, words: DataFrame, render: Callable[[DataFra
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(write_batch).start())
 
 
+def start_keyword_trend(stream: DataFrame, words: DataFrame, keywords: Iterable[str], sink: str, checkpoint: str,
+                        lang: str = "en", trigger: dict | None = None) -> StreamingQuery:
+    """Follow how often posts mention each keyword and how positive they are.
+
+    The stream's state holds the earliest delivery of every post.  Each
+    micro-batch writes the posts whose deliveries it brought to
+    ``sink/batch_id=<n>``, as they are known by then: post_id, hour (of
+    created_at, in UTC), keywords (none if the post does not count) and score.
+    A delivery that turns out to be earlier than the known one thus replaces
+    what was written before; ``keyword_trend`` reads the latest state.
+    """
+    tokens = lexicon_tokens("text")
+    mentioned = F.filter(F.array(*[F.when(mentions_any(tokens, [k]), F.lit(k)) for k in keywords]),
+                         lambda k: k.isNotNull())
+    counted = F.when(F.col("lang") == lang, mentioned).otherwise(F.array().cast("array<string>"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
+    posts = stream.select("post_id", "received_at", "text", hour.alias("hour"), counted.alias("keywords"))
+    # Only texts that will be scored are kept in the state.
+    text = F.when(F.size("keywords") > 0, F.col("text")).alias("text")
+    first = posts.groupBy("post_id").agg(F.min_by(F.struct("hour", "keywords", text), "received_at").alias("post"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select("post_id", "post.*").persist()
+        scores = text_score_table(changed.where("text is not null"), ["post_id"], "text", words)
+        (changed.drop("text").join(scores, "post_id", "left")
+         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+        changed.unpersist()
+
+    return (first.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(write_batch).start())
+
+
+def keyword_trend(spark: SparkSession, sink: str) -> DataFrame:
+    """``hour, keyword, n, mean_score`` from what ``start_keyword_trend`` has written so far."""
+    schema = "post_id bigint, hour timestamp, keywords array<string>, score int, batch_id bigint"
+    latest = (spark.read.schema(schema).parquet(sink).groupBy("post_id")
+              .agg(F.max_by(F.struct("hour", "keywords", "score"), "batch_id").alias("post")))
+    return (latest.select("post.hour", F.explode("post.keywords").alias("keyword"), "post.score")
+            .groupBy("hour", "keyword").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score")))
+
+
 def drain(stream: DataFrame, sink: str, checkpoint: str, sink_format: str = "parquet") -> DataFrame:
     """Run a streaming frame over everything available now into a file sink
     and return the sink as a batch frame."""

@@ -79,3 +79,53 @@ def test_pagerank_is_the_same_when_hub_edges_are_dealt_over_parts(spark):
     dealt = {r.id: r.pagerank for r in G.pagerank(graph, edges_per_part=4).collect()}
     assert len(whole) == 42 and whole.keys() == dealt.keys()
     assert all(abs(whole[v] - dealt[v]) < 1e-9 for v in whole)
+
+
+# Invented edges: a hub, parallel edges, loops, a city only flown to and an island.
+WEB = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("d", "a"), ("d", "d"), ("d", "e"), ("b", "b"),
+       ("e", "f"), ("c", "e"), ("x", "y"), ("y", "x"), ("f", "end")]
+
+
+@pytest.fixture
+def web(spark):
+    rows = [(i, a, i, b) for i, (a, b) in enumerate(WEB)]
+    return G.route_graph(spark.createDataFrame(rows, SCHEMA))
+
+
+@pytest.mark.parametrize("start", ["a", "x", "end", "nowhere"])
+def test_fewest_legs_matches_a_plain_search(web, start):
+    cities = {c for edge in WEB for c in edge}
+    level, want = ({start: 1} if start in cities else {}), {}
+    while level:
+        want |= {city: (len({n for n, _ in want.values()}), routes) for city, routes in level.items()}
+        onward = {}
+        for city, routes in level.items():
+            for to in {b for a, b in WEB if a == city} - want.keys():
+                onward[to] = onward.get(to, 0) + routes
+        level = onward
+    assert {r.id: (r.legs, r.n_routes) for r in G.fewest_legs(web.edges, start).collect()} == want
+
+
+def test_path_counts_match_walking_every_edge(web):
+    vertices = {a for a, _ in WEB}
+    edges = [e for e in WEB if e[1] in vertices]
+    want, paths = {}, [(a, b) for a, b in edges]
+    for legs in range(1, 6):
+        for a, b in paths:
+            want[a, b, legs] = want.get((a, b, legs), 0) + 1
+        paths = [(a, d) for a, b in paths for c, d in edges if b == c]
+    got = {(r.start, r.end, r.legs): r.n_paths for r in G.path_counts(web, 5).collect()}
+    assert got == want
+    two = G.two_hop_paths(web).groupBy("a", "c").sum("n_paths").collect()
+    assert {(a, c, 2): n for a, c, n in two} == {k: n for k, n in want.items() if k[2] == 2}
+    with pytest.raises(ValueError):
+        G.path_counts(web, 0)
+
+
+def test_first_route_is_the_smallest_of_three_different_cities(spark, web):
+    assert G.first_route(web) == ("a", "b", "d")
+    # From "b" the smallest way on leads back to "a".
+    rows = [(1, "a", 1, "b"), (1, "b", 1, "a"), (1, "b", 1, "z"), (1, "z", 1, "z")]
+    assert G.first_route(G.route_graph(spark.createDataFrame(rows, SCHEMA))) == ("a", "b", "z")
+    assert G.first_route(G.route_graph(spark.createDataFrame(rows[:2], SCHEMA))) is None
+    assert G.first_route(G.route_graph(spark.createDataFrame([], SCHEMA))) is None

@@ -14,6 +14,8 @@ WS = "[ \t\n\u000b\f\r]"
 
 
 def java_split(s: str, sep: str) -> list[str]:
+    if not s:
+        return [""]
     parts = re.split(sep, s)
     while parts and parts[-1] == "":
         parts.pop()

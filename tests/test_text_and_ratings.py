@@ -5,6 +5,8 @@ from __future__ import annotations
 from granary.functions import text as T
 from granary.operators import ratings as R
 from granary.operators import words as W
+from granary.operators.posts import whitespace_tokens
+from granary.operators.topics import clause_documents
 
 # Invented prose lines for the word counter.
 LINES = ["However, Sherlock's reasoning--SHOULD persist.", "sherlock couldn't reason; 1234567 e-mail@example"]
@@ -29,9 +31,21 @@ def test_java_split_rules(spark):
     rows = [(" a  b ",), ("",), ("   ",), ("x",)]
     df = spark.createDataFrame(rows, "s string")
     got = [r.t for r in df.select(T.tokenize_whitespace("s").alias("t")).collect()]
-    assert got == [["", "a", "", "b"], [], [], ["x"]]
-    clauses = [r.c for r in df.select(T.split_clauses(T.F.lit("a,,b,,")).alias("c")).limit(1).collect()]
-    assert clauses == [["a", "", "b"]]
+    assert got == [["", "a", "", "b"], [""], [], ["x"]]
+    df = spark.createDataFrame([("a,,b,,",), ("",), (",,",), (" ",)], "s string")
+    clauses = [r.c for r in df.select(T.split_clauses("s").alias("c")).collect()]
+    assert clauses == [["a", "", "b"], [""], [], [" "]]
+
+
+def test_tokens_of_posts_without_words(spark):
+    # Made-up posts: empty, only punctuation, only spaces, only commas, spaces and commas.
+    rows = [(1, ""), (2, "?!."), (3, "   "), (4, ",,"), (5, " , "), (6, None)]
+    df = spark.createDataFrame(rows, "tweet_id long, text string")
+    tokens = {r.tweet_id: r.tokens for r in whitespace_tokens(df.where("text is not null")).collect()}
+    assert tokens == {1: [""], 2: [""], 3: [], 4: [""], 5: []}
+    clauses = clause_documents(df, keep=("tweet_id",)).orderBy("tweet_id", "clause_no").collect()
+    assert [(r.tweet_id, r.clause_no, r.tokens) for r in clauses] == [
+        (1, 0, []), (2, 0, []), (3, 0, []), (5, 0, []), (5, 1, [])]
 
 
 def test_punctuation_and_alpha_tokens(spark):
