@@ -104,6 +104,22 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _passes(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = keys % FILTER_BITS
+    return (wanted[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _picked(sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sets (key, shingles) of the given keys, and a few others by chance, without a shuffle."""
+    wanted = _key_filter(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_passes(wanted, batch["key"].to_numpy())))
+
+    return sets.select("key", "shingles").mapInArrow(trimmed(run), "key bigint, shingles binary")
+
+
 def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """key and shingles (64-bit hashes, sorted) of the given keys.
 
@@ -115,8 +131,7 @@ def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             found = list(zip(*_keyed_sets(batch["text"], size)))
-            bits = np.array([key for key, _ in found], np.int64) % FILTER_BITS
-            passed = (wanted[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
+            passed = _passes(wanted, np.array([key for key, _ in found], np.int64))
             found = {key: x.tobytes() for (key, x), ok in zip(found, passed) if ok}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["key", "shingles"])
@@ -191,7 +206,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
             yield pa.record_batch([batch["key"], batch["hub"], n, hub_n, common, pa.array(extras, pa.list_(pa.int64()))],
                                   names=["key", "hub", "n", "hub_n", "common", "extra"])
 
-    side = lambda key, value: sets.select(F.col("key").alias(key), F.col("shingles").alias(value))
+    pairs = stored(pairs, "pairs")
+    side = lambda key, value: _picked(sets, pairs.select(F.col(key).alias("key"))).select(
+        F.col("key").alias(key), F.col("shingles").alias(value))
     return (pairs.join(side("key", "x"), "key").join(side("hub", "y"), "hub").select("key", "hub", "x", "y").mapInArrow(
         trimmed(run), "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<bigint>"))
 
@@ -238,8 +255,11 @@ def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> Da
 def linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Components of the sets (key, shingles) under the threshold: node, component."""
     signed = _signed(sets, threshold)
-    shared = signed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(signed.join(shared, "signature"), "signatures")
+    # Two near copies share dozens of signatures; one stands for all that the same sets have.
+    shared = (signed.groupBy("signature").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("sets"))
+              .where("n > 1").groupBy("sets", "n").agg(F.min("signature").alias("signature"), F.count("*").alias("times")))
+    members = stored(signed.join(shared, "signature").select("signature", "key", (F.col("n") * F.col("times")).alias("n")),
+                     "signatures")
     # The set that meets most others is likely the text that the others vary.
     typical = members.groupBy("key").agg(F.sum("n").alias("weight"))
     hubs = (members.join(typical, "key").groupBy("signature")
@@ -276,7 +296,7 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4
     sets = stored(_sets_of(docs, left, size), "shingle-sets")
     own = _own_shingles(_other_shingles(sets)).withColumnRenamed("own", "more")
     left = left.join(own, "key", "left").withColumn("own", F.col("own") + F.coalesce("more", F.lit(0))).where(enough)
-    sets = stored(sets.join(left, "key", "left_semi"), "shingle-sets")
+    sets = stored(_picked(sets, left), "shingle-sets")
     found = linked_sets(sets, threshold).select(F.col("node").alias("key"), "component")
 
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_doc")).join(found, "key", "left").withColumn(
