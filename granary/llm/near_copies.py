@@ -84,15 +84,6 @@ def _first_shingles(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(trimmed(run), "shingle bigint, key bigint")
 
 
-def _other_shingles(sets: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            found = [np.frombuffer(x, np.uint64) for x in batch["shingles"].to_pylist()]
-            yield from _rows_per_shingle(batch["key"].to_pylist(), [x[x & FIRST_MASK != 0] for x in found])
-
-    return sets.select("key", "shingles").mapInArrow(trimmed(run), "shingle bigint, key bigint")
-
-
 def _key_filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size in which every key has its bit set."""
     bit = f"(pmod(key, {FILTER_BITS}) + 1)"  # positions count from 1
@@ -120,6 +111,23 @@ def _picked(sets: DataFrame, keys: DataFrame) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(trimmed(run), "key bigint, shingles binary")
 
 
+def _other_shingles(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """Those that ``_first_shingles`` leaves out, of the texts with the given keys."""
+    wanted = _key_filter(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            found = _wanted_sets(batch["text"], size, wanted)
+            yield from _rows_per_shingle(list(found), [x[x & FIRST_MASK != 0] for x in found.values()])
+
+    return docs.select("text").mapInArrow(trimmed(run), "shingle bigint, key bigint")
+
+
+def _wanted_sets(column: pa.Array, size: int, wanted: np.ndarray) -> dict[int, np.ndarray]:
+    keys, sets = _keyed_sets(column, size)
+    return {key: x for key, x, ok in zip(keys, sets, _passes(wanted, np.array(keys, np.int64))) if ok}
+
+
 def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """key and shingles (64-bit hashes, sorted) of the given keys.
 
@@ -130,9 +138,7 @@ def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            found = list(zip(*_keyed_sets(batch["text"], size)))
-            passed = _passes(wanted, np.array([key for key, _ in found], np.int64))
-            found = {key: x.tobytes() for (key, x), ok in zip(found, passed) if ok}
+            found = {key: x.tobytes() for key, x in _wanted_sets(batch["text"], size, wanted).items()}
             yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
                                   names=["key", "shingles"])
 
@@ -293,10 +299,9 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4
     left = (keys.where("n > 0").select("key", "n").distinct()
             .join(own, "key", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(enough))
     left = stored(left, "shingle-sets")
-    sets = stored(_sets_of(docs, left, size), "shingle-sets")
-    own = _own_shingles(_other_shingles(sets)).withColumnRenamed("own", "more")
+    own = _own_shingles(_other_shingles(docs, left, size)).withColumnRenamed("own", "more")
     left = left.join(own, "key", "left").withColumn("own", F.col("own") + F.coalesce("more", F.lit(0))).where(enough)
-    sets = stored(_picked(sets, left), "shingle-sets")
+    sets = stored(_sets_of(docs, stored(left, "shingle-sets"), size), "shingle-sets")
     found = linked_sets(sets, threshold).select(F.col("node").alias("key"), "component")
 
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first_doc")).join(found, "key", "left").withColumn(
