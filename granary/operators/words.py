@@ -94,3 +94,35 @@ def approx_top_words(df: DataFrame, text: str, k: int = 20, tracked: int = 100_0
         F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_estimate")))
+
+
+def word_summaries(df: DataFrame, group: str, text: str, tracked: int = 100_000, min_len: int = 6,
+                   stop_words: Sequence[str] = LONG_STOP_WORDS) -> DataFrame:
+    """``group, summary``: a mergeable sketch of the frequent words of each group.
+
+    A sketch follows ``tracked`` words at most and counts exactly as long as
+    there are no more.  A group without words has an empty one.
+    """
+    words = df.select(group, F.explode_outer(raw_words(text)).alias("word"))
+    counted = words.select(group, F.when(is_counted_word(F.col("word"), min_len, stop_words), F.col("word")).alias("word"))
+    return counted.groupBy(group).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked}) FILTER (WHERE word IS NOT NULL)").alias("summary"))
+
+
+def top_words_so_far(summaries: DataFrame, group: str, after: int | None = None, k: int = 20) -> DataFrame:
+    """``group, word, n_estimate``: the ``k`` most frequent words of each group and all smaller ones together.
+
+    With ``after``, only groups above it get a list; the summaries up to it
+    are merged into one first.  The remaining ones are merged in order by one
+    task, so ask for the groups that are new.
+    """
+    merged = F.expr("approx_top_k_combine(summary)")
+    if after is not None:
+        earlier = summaries.where(F.col(group) <= after)
+        summaries = summaries.where(F.col(group) > after).unionByName(
+            earlier.groupBy(F.lit(after).cast(earlier.schema[group].dataType).alias(group)).agg(merged.alias("summary")))
+    running = summaries.select(group, merged.over(Window.orderBy(group)).alias("summary"))
+    if after is not None:
+        running = running.where(F.col(group) > after)
+    top = running.select(group, F.explode(F.expr(f"approx_top_k_estimate(summary, {k})")).alias("t"))
+    return top.select(group, F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("n_estimate"))

@@ -7,6 +7,7 @@ state the same results for DuckDB over views named after the tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +109,30 @@ def top_words_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return top_words_report_job(spark, book_lines(spark, base_dir), out)
 
 
+def add_books(spark: SparkSession, lines: DataFrame, store: str, k: int = 20) -> DataFrame:
+    """Summarise the books that the folder ``store`` lacks and list the library's top words after each.
+
+    Books arrive in ascending book_id.  Each is stored as one summary; lists
+    are made from the summaries alone, so a later run reads only the lines of
+    books above the last stored one.  Returns ``book_id, word, n_estimate``
+    for the new books."""
+    try:
+        last = spark.read.parquet(store).agg(F.max("book_id")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    new = lines if last is None else lines.where(F.col("book_id") > last)
+    W.word_summaries(new, "book_id", "line").write.mode("append").parquet(store)
+    return W.top_words_so_far(spark.read.parquet(store), "book_id", last, k)
+
+
+def top_words_as_books_arrive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Entry job: the library's 20 most frequent words after each new book, from
+    the summaries in ``out_dir`` (default: a fresh work folder)."""
+    return add_books(spark, book_lines(spark, base_dir), out_dir or fresh_work_dir(spark, "book-summaries"))
+
+
 def top_words_of_text_folder(spark: SparkSession, path: str, out_dir: str, k: int = 20) -> DataFrame:
     """Same report over every line of a folder of text files (any Hadoop codec)."""
     return top_words_report_job(spark, read_lines(spark, path), out_dir, text="value", k=k)

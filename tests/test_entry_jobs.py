@@ -6,6 +6,7 @@ import bz2
 import datetime
 import gzip
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -145,3 +146,30 @@ def test_book_files_of_every_kind_give_one_report(spark, tmp_path):
                                                  ("lantern2", 30)]
     report = [p for p in (tmp_path / "report").glob("part-*")]
     assert len(report) == 1 and report[0].read_text().startswith("harbour\t90\nlights\t90\n")
+
+
+def test_top_words_follow_the_books_that_arrive(spark, tmp_path):
+    # Made-up books: the third has no long words, the fifth arrives in a later run.
+    rng = random.Random(9)
+    text = {b: [" ".join(f"word{rng.randrange(40) ** 2 // 40:03}" for _ in range(30)) for _ in range(20)] for b in (1, 2, 4, 5)}
+    text[3] = ["so it is", ""]
+    lines = [(i, b, i, line) for b in text for i, line in enumerate(text[b])]
+    store = str(tmp_path / "store")
+
+    def check(found, books):
+        lists = {}
+        for r in found.collect():
+            lists.setdefault(r.book_id, {})[r.word] = r.n_estimate
+        assert lists.keys() == books
+        for b, got in lists.items():
+            counts = Counter(w for other in text if other <= b for line in text[other] for w in line.split() if len(w) > 5)
+            assert sorted(got.values(), reverse=True) == sorted(counts.values(), reverse=True)[:20]
+            assert all(counts[w] == n for w, n in got.items())
+
+    table = spark.createDataFrame(lines, SCHEMAS["book_lines"])
+    check(words.add_books(spark, table.where("book_id < 5"), store), {1, 2, 3, 4})
+    # Lines of known books are not looked at again, whatever they say by now.
+    changed = table.where("book_id = 5").union(table.where("book_id = 1").selectExpr("line_id", "book_id", "line_no", "'changed'"))
+    check(words.add_books(spark, changed, store), {5})
+    assert spark.read.parquet(store).count() == 5
+    assert words.add_books(spark, changed, store).count() == 0
