@@ -90,10 +90,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     kept = copy_groups(texts(docs)).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    keyed = docs.withColumn("digest_of_text", digest)
-    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                       & (F.col("digest_of_text") == F.col("kept_digest")), "left_semi")
-            .dropDuplicates(["doc_id", "digest_of_text"]).drop("digest_of_text"))
+    keyed = docs.select("doc_id", digest.alias("digest"), F.struct(*docs.columns).alias("doc"))
+    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")),
+                       "left_semi")
+            .dropDuplicates(["doc_id", "digest"]).select("doc.*"))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

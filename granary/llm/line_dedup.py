@@ -75,7 +75,7 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Texts after line removal: doc_id, n_lines (before), n_dropped, text."""
     bitmaps = bitmaps.select(F.col("doc_id").alias("b_doc"), F.col("version").alias("b_version"), "n_dropped", "keep")
-    joined = docs.withColumn("version", F.xxhash64("text")).join(
+    joined = docs.select("doc_id", "text").withColumn("version", F.xxhash64("text")).join(
         bitmaps, F.col("doc_id").eqNullSafe(F.col("b_doc")) & (F.col("version") == F.col("b_version")), "left")
     lines = split_lines(F.col("text"))
     kept = F.flatten(F.transform("keep", lambda r: F.slice(lines, r["first"] + 1, r["end"] - r["first"])))

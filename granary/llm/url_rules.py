@@ -86,8 +86,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                 (F.col("host_chars") + F.col("path_chars")).alias("chars"), "host_chars",
                 F.col("rule_verdict").alias("verdict"), "rule")).alias("best")))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return (pages.select(*kept).join(hits, "url", "left")
-            .select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+    return (pages.select("url", F.struct(*kept).alias("page")).join(hits, "url", "left")
+            .select("page.*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
                     F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
 
