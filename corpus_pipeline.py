@@ -28,16 +28,21 @@ def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, base_dir: str) -
     return drop_copies(docs)
 
 
+def without(docs: DataFrame, others: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among the others', with all their columns."""
+    packed = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    gone = others.select(F.col("doc_id").alias("gone"))
+    return packed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti").select("doc.*")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the smallest doc_id."""
-    others = near_copies(texts(docs)).where("not doc_id <=> component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(others, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    return without(docs, near_copies(texts(docs)).where("not doc_id <=> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that hold the text of a benchmark item."""
-    leaks = find_leaks(texts(docs), read(spark, base_dir, "benchmark")).select(F.col("doc_id").alias("gone"))
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    return without(docs, find_leaks(texts(docs), read(spark, base_dir, "benchmark")))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
