@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from granary.functions.text import normalize_words, split_on_space
 from granary.operators import lexicon as L
 from granary.operators import sentiment as S
-from granary.session import fresh_work_dir, table_path
+from granary.session import cut_lineage, fresh_work_dir, table_path
 from granary.sources.tables import SCHEMAS, read_table
 from granary.streaming import posts as ST
 
@@ -146,7 +146,7 @@ def sentence_sentiment_of_feed(spark: SparkSession, feed: str, lexicon_lines: Da
     The folder is read oldest file first, at most ``max_files_per_trigger``
     files in a micro-batch, so that a long feed is worked off in steps."""
     stream = ST.post_source(spark, feed, SCHEMAS["post_stream"], max_files_per_trigger=max_files_per_trigger)
-    return _score_all(spark, stream, L.lexicon_words(lexicon_lines), _post_scores,
+    return _score_all(spark, stream, cut_lineage(L.lexicon_words(lexicon_lines)), _post_scores,
                       "post_id bigint, scores array<int>", "sentence_sentiment_of_feed")
 
 
@@ -159,7 +159,7 @@ def keyword_sentiment_by_hour(spark: SparkSession, feed: str, lexicon_lines: Dat
     run with the same ``out_dir``, which holds the progress and the results,
     and returns the trend over all posts so far."""
     stream = ST.post_source(spark, feed, SCHEMAS["post_stream"], max_files_per_trigger=max_files_per_trigger)
-    ST.start_keyword_trend(stream, L.lexicon_words(lexicon_lines), keywords, f"{out_dir}/posts",
+    ST.start_keyword_trend(stream, cut_lineage(L.lexicon_words(lexicon_lines)), keywords, f"{out_dir}/posts",
                            f"{out_dir}/checkpoint").awaitTermination()
     return ST.keyword_trend(spark, f"{out_dir}/posts")
 
