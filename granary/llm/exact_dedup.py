@@ -88,7 +88,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     The row with the largest doc_id stays, once even if it is repeated.
     """
-    kept = copy_groups(texts(docs)).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    kept = copy_groups(texts(docs)).where("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
     keyed = docs.select("doc_id", digest.alias("digest"), F.struct(*docs.columns).alias("doc"))
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")),
