@@ -228,7 +228,8 @@ def fewest_legs(edges: DataFrame, start: str) -> DataFrame:
     """
     legs = cut_lineage(edges.select("src", "dst").where("src is not null and dst is not null and src != dst").distinct())
     begins = edges.where((F.col("src") == start) | (F.col("dst") == start)).limit(1)
-    last = cut_lineage(begins.select(F.lit(start).alias("id"), F.lit(0).alias("legs"), F.lit(1).cast("long").alias("n_routes")))
+    last = cut_lineage(begins.select(F.lit(start).alias("id"), F.lit(0).alias("legs"),
+                                     F.lit(1).cast("long").alias("n_routes")))
     found = last
     while not last.isEmpty():
         reached = last.join(legs, F.col("id") == F.col("src")).groupBy("dst").agg(
