@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from granary.llm.decontaminate import find_leaks
+import numpy as np
+
+from granary.llm.decontaminate import find_leaks, tile
 from granary.llm.documents import texts
 
 
@@ -37,10 +40,18 @@ def test_same_coverage_as_the_plain_algorithm(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     expected = {(d, i): round(c, 9) for d, text in rows for i, item in items if (c := plain_coverage(item, text, 3)) >= 0.3}
-    for block_bytes in (1 << 20, 50):
-        got = find_leaks(docs, benchmark, min_words=3, min_coverage=0.3, block_bytes=block_bytes).collect()
-        assert {(r.doc_id, r.item_id): round(r.coverage, 9) for r in got} == expected
-        assert len(got) == len(expected) > 20
+    got = find_leaks(docs, benchmark, min_words=3, min_coverage=0.3).collect()
+    assert {(r.doc_id, r.item_id): round(r.coverage, 9) for r in got} == expected
+    assert len(got) == len(expected) > 20
+
+
+def test_repetitive_texts_need_little_memory():
+    tracemalloc.start()
+    tiles = tile(np.full(10_000, 7, np.uint64), np.full(100_000, 7, np.uint64), 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tiles == [(0, 0, 10_000)]
+    assert peak < 100 << 20
 
 
 def test_passages_in_another_order_are_found(spark):
