@@ -60,9 +60,10 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     firsts = (ranged.withColumn("nth", F.row_number().over(stream))
               .withColumn("before", F.lag("doc_id").over(stream))
               .where((F.col("nth") == 1) | ~F.col("before").eqNullSafe(F.col("doc_id"))))
-    shared = (firsts.groupBy("hash", "hash2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    dropped = (lines.join(shared, ["hash", "hash2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    shared = (firsts.groupBy("hash", "hash2")
+              .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"), F.collect_set("slot").alias("slots"))
+              .where(F.col("n_docs") >= min_docs).select("hash", "hash2", "keeper", F.explode("slots").alias("slot")))
+    dropped = (lines.join(shared, ["hash", "hash2", "slot"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy("doc_id", "version")
                .agg(F.sort_array(F.collect_set("pos")).alias("gone"), F.first("n_lines").alias("n_lines")))
     runs = F.transform(F.sequence(F.lit(0), F.size("gone")), lambda i: F.struct(
