@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from granary.operators import classify as C
 from granary.operators import posts as P
+from granary.operators.similar import similar_texts
 from granary.operators.tfidf import tf_idf
 from granary.sources.tables import read_table
 
@@ -90,6 +91,18 @@ n AS (SELECT count(*) AS n FROM docs)
 SELECT tweet_id, tf.term, tf, ln((n + 1.0) / (df + 1.0)) AS idf, tf * ln((n + 1.0) / (df + 1.0)) AS weight
 FROM tf JOIN dfreq USING (term), n
 """
+SIMILAR_POSTS_SQL = f"""
+WITH docs AS MATERIALIZED (
+  SELECT text, regexp_split_to_array(lower(translate(text, {PUNCT_SQL}, '')), '{WS}') AS toks
+  FROM (SELECT DISTINCT text FROM airline_posts WHERE text IS NOT NULL)),
+t AS (SELECT text, unnest(toks) AS term FROM docs),
+tf AS (SELECT text, term, count(*) AS tf FROM t WHERE term <> '' GROUP BY ALL),
+dfreq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT text, term, tf * ln(((SELECT count(*) FROM docs) + 1.0) / (df + 1.0)) AS w FROM tf JOIN dfreq USING (term)),
+unit AS MATERIALIZED (SELECT text, term, w / sqrt(sum(w * w) OVER (PARTITION BY text)) AS w FROM w WHERE w > 0)
+SELECT a.text AS text_a, b.text AS text_b, sum(a.w * b.w) AS similarity
+FROM unit a JOIN unit b ON a.term = b.term AND a.text < b.text GROUP BY ALL HAVING sum(a.w * b.w) >= 0.4
+"""
 
 
 def airline_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,3 +189,8 @@ def post_tf_idf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF of every term in every labelled post, in long form."""
     posts = airline_posts(spark, base_dir).where(F.col("text").isNotNull())
     return tf_idf(posts, "tweet_id", C.term_tokens("text"))
+
+
+def similar_posts(spark: SparkSession, base_dir: str, min_similarity: float = 0.4) -> DataFrame:
+    """Pairs of posts that say much the same, by the rare words they share."""
+    return similar_texts(airline_posts(spark, base_dir), C.term_tokens("text"), min_similarity=min_similarity)

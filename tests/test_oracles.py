@@ -32,6 +32,7 @@ CASES = {
     "train_test_split": (posts.train_test_split, posts.TRAIN_TEST_SPLIT_SQL),
     "dataset_counts": (posts.dataset_counts, posts.DATASET_COUNTS_SQL),
     "post_tf_idf": (posts.post_tf_idf, posts.POST_TF_IDF_SQL),
+    "similar_posts": (posts.similar_posts, posts.SIMILAR_POSTS_SQL),
     "order_lines_named": (baskets.order_lines_named, baskets.ORDER_LINES_NAMED_SQL),
     "order_baskets": (baskets.order_baskets, baskets.ORDER_BASKETS_SQL),
     "frequent_itemsets": (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
