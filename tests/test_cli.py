@@ -15,8 +15,8 @@ def test_jobs_are_listed():
     names = set(jobs())
     assert {"word_counts", "flight_graph_report", "publish_post_sentiment", "posts_csv_round_trip"} <= names
     assert "book_lines" not in names and "flight_graph" not in names
-    assert {"fewest_flights_from_city", "city_paths_by_length"} <= names
-    assert len(names) == 65
+    assert {"fewest_flights_from_city", "city_paths_by_length", "similar_posts"} <= names
+    assert len(names) == 66
     assert set(file_jobs()) == {"top_words_of_text_folder", "basket_recommendations", "label_new_messages",
                                 "route_graph_report_for_city"}
 
