@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from granary.llm.components import connected_components
 from granary.llm.documents import read, stored, texts, trimmed
+from granary.llm.shared_shingles import shared_shingles
 from granary.llm.shingles import mix, shingle_sets
 
 #: Shingles whose two lowest bits are zero are counted first.
@@ -51,14 +52,16 @@ def _keyed_sets(column: pa.Array, size: int) -> tuple[list[int], list[np.ndarray
 
 
 def set_keys(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, key (hash of the shingle set) and n (size of the set) per row."""
+    """Per row doc_id, key (hash of the shingle set), n (size of the set) and
+    first (how many of its shingles are counted first)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             keys, sets = _keyed_sets(batch["text"], size)
-            yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), pa.array(map(len, sets), pa.int64())],
-                                  names=["doc_id", "key", "n"])
+            counts = [pa.array(map(len, x), pa.int64()) for x in (sets, (x[x & FIRST_MASK == 0] for x in sets))]
+            yield pa.record_batch([batch["doc_id"], pa.array(keys, pa.int64()), *counts],
+                                  names=["doc_id", "key", "n", "first"])
 
-    return docs.select("doc_id", "text").mapInArrow(trimmed(run), "doc_id bigint, key bigint, n bigint")
+    return docs.select("doc_id", "text").mapInArrow(trimmed(run), "doc_id bigint, key bigint, n bigint, first bigint")
 
 
 def _rows_per_shingle(keys: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -69,21 +72,6 @@ def _rows_per_shingle(keys: list[int], sets: list[np.ndarray]) -> Iterator[pa.Re
         yield pa.record_batch([shingles[a:a + (1 << 17)], owners[a:a + (1 << 17)]], names=["shingle", "key"])
 
 
-def _own_shingles(rows: DataFrame) -> DataFrame:
-    """How many of its shingles no other set has: key and own."""
-    return (rows.groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("last"))
-            .where("key = last").groupBy("key").agg(F.count("*").alias("own")))
-
-
-def _first_shingles(docs: DataFrame, size: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            keys, sets = _keyed_sets(batch["text"], size)
-            yield from _rows_per_shingle(keys, [x[x & FIRST_MASK == 0] for x in sets])
-
-    return docs.select("text").mapInArrow(trimmed(run), "shingle bigint, key bigint")
-
-
 def _key_filter(keys: DataFrame) -> np.ndarray:
     """A bitmap of fixed size in which every key has its bit set."""
     bit = f"(pmod(key, {FILTER_BITS}) + 1)"  # positions count from 1
@@ -111,16 +99,28 @@ def _picked(sets: DataFrame, keys: DataFrame) -> DataFrame:
     return sets.select("key", "shingles").mapInArrow(trimmed(run), "key bigint, shingles binary")
 
 
-def _other_shingles(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """Those that ``_first_shingles`` leaves out, of the texts with the given keys."""
-    wanted = _key_filter(keys)
+def _one_text_each(keys: DataFrame) -> np.ndarray:
+    """A filter of doc_ids that lets one text of every set pass, and few of its copies."""
+    return _key_filter(keys.groupBy("key").agg(F.min("doc_id").alias("doc_id")).select(F.col("doc_id").alias("key"))
+                       .where("key is not null"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            found = _wanted_sets(batch["text"], size, wanted)
-            yield from _rows_per_shingle(list(found), [x[x & FIRST_MASK != 0] for x in found.values()])
 
-    return docs.select("text").mapInArrow(trimmed(run), "shingle bigint, key bigint")
+def _with_own(left: DataFrame, docs: DataFrame, size: int, one_each: np.ndarray, first: bool) -> DataFrame:
+    """Adds to own how many shingles of a set no other set in left has, among
+    those that are counted first or among the others."""
+    wanted = _key_filter(left)
+
+    def sets_of(rows: pa.RecordBatch) -> dict[int, np.ndarray]:
+        ids = rows["doc_id"]
+        one = _passes(one_each, ids.fill_null(0).to_numpy()) | ids.is_null().to_numpy(zero_copy_only=False)
+        found = _wanted_sets(rows["text"].filter(pa.array(one)), size, wanted)
+        return {key: x[(x & FIRST_MASK == 0) == first] for key, x in found.items()}
+
+    counted = F.col("first") if first else F.col("n") - F.col("first")
+    shared = shared_shingles(docs.select("doc_id", "text"), sets_of, left.agg(F.sum(counted)).first()[0] or 0)
+    shared = shared.groupBy("key").agg(F.max("shared").alias("shared"))
+    return left.join(shared, "key", "left").select(
+        "key", "n", "first", (F.col("own") + counted - F.coalesce("shared", F.lit(0))).alias("own"))
 
 
 def _wanted_sets(column: pa.Array, size: int, wanted: np.ndarray) -> dict[int, np.ndarray]:
@@ -293,14 +293,12 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: Fraction = Fraction(4
     doc_ids never name a component unless it has no other.
     """
     keys = stored(set_keys(docs, size), "shingle-sets")
-    own = _own_shingles(_first_shingles(docs, size))
+    one_each = _one_text_each(keys)
     may_miss = 1 - threshold
     enough = f"own * {may_miss.denominator} <= n * {may_miss.numerator}"
-    left = (keys.where("n > 0").select("key", "n").distinct()
-            .join(own, "key", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(enough))
-    left = stored(left, "shingle-sets")
-    own = _own_shingles(_other_shingles(docs, left, size)).withColumnRenamed("own", "more")
-    left = left.join(own, "key", "left").withColumn("own", F.col("own") + F.coalesce("more", F.lit(0))).where(enough)
+    left = keys.where("n > 0").select("key", "n", "first", F.lit(0).alias("own")).distinct()
+    left = stored(_with_own(left, docs, size, one_each, first=True).where(enough), "shingle-sets")
+    left = _with_own(left, docs, size, one_each, first=False).where(enough)
     sets = stored(_sets_of(docs, stored(left, "shingle-sets"), size), "shingle-sets")
     found = linked_sets(sets, threshold).select(F.col("node").alias("key"), "component")
 
