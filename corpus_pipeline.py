@@ -29,9 +29,13 @@ def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def without(docs: DataFrame, others: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the others', with all their columns."""
+    """The documents whose doc_id is not among the others', with all their columns.
+
+    The others are stored first.  Spark then knows their size, and does not
+    shuffle the documents' texts if the ids are few enough for a broadcast.
+    """
     packed = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
-    gone = others.select(F.col("doc_id").alias("gone"))
+    gone = stored(others.select(F.col("doc_id").alias("gone")), "dropped")
     return packed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti").select("doc.*")
 
 

@@ -35,3 +35,12 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert kept["benchmark decontamination"] - {204} == good - {0, 200, 202, 203}
     final = corpus_pipeline.run(spark, base).where("doc_id != 204")
     assert {r.doc_id: r.text for r in final.collect()} == {i: texts[i] for i in good - {0, 200, 202, 203}}
+
+
+def test_few_dropped_ids_do_not_shuffle_the_texts(spark, capsys):
+    docs = spark.range(10**7).selectExpr("id as doc_id", "cast(id as string) as text")
+    few = docs.where("doc_id % 4000000 = 0")  # three ids, which Spark cannot know before it has counted them
+    left = corpus_pipeline.without(docs, few)
+    left.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert left.where("doc_id < 3").count() == 2
