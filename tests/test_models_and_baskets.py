@@ -78,6 +78,25 @@ def test_classifier_laws(spark, sf_dir, which):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, pred.collect()))
 
 
+def test_tree_fit_deals_rows_over_tasks(spark, monkeypatch):
+    # Invented posts, all in one partition.
+    rows = [(i % 900, ("positive", "negative")[i % 2], f"{('good', 'bad')[i % 2]} w{i % 7}") for i in range(1000)]
+    posts = spark.createDataFrame(rows, "tweet_id long, airline_sentiment string, text string").coalesce(1)
+    train = C.prepare_posts(posts).train
+    dealt = C.in_even_tasks(train, 100)
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(sizes) == -(-train.count() // 100) and max(sizes) < 200
+    assert sorted(dealt.collect()) == sorted(train.collect())
+    assert C.in_even_tasks(train.repartition(5), 100).collect() == dealt.collect()
+    assert C.in_even_tasks(train, 1000).rdd.getNumPartitions() == 1
+
+    used = []
+    monkeypatch.setattr(C, "_tune", lambda prepared, *_: used.append(prepared.train.rdd.getNumPartitions()))
+    monkeypatch.setattr(C, "TREE_TASK_BYTES", 4 * 1024 * 100)
+    C.train_tree(C.PreparedPosts(train, train, []))
+    assert used == [len(sizes)]
+
+
 def test_basket_fixture(spark):
     lines = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (3, 3), (4, 2), (4, 2), (5, 99)]
     products = [(1, "milk"), (2, "bread"), (3, "eggs")]
