@@ -18,7 +18,7 @@ The join is exact: it finds every pair whose similarity reaches the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
 
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.llm.components import connected_components
-from granary.llm.documents import read, stored, texts, trimmed
+from granary.llm.documents import read, runs_of, stored, texts, trimmed
 from granary.llm.shared_shingles import shared_shingles
 from granary.llm.shingles import mix, shingle_sets
 
@@ -38,6 +38,9 @@ FIRST_MASK = np.uint64(3)
 #: Bits of the filter that picks texts by their keys: 8 MB at any table size.
 FILTER_BITS = 1 << 26
 
+#: Shingles around one hub that are compared in one group.
+HUB_SHINGLES = 1 << 18
+
 
 def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The batches in smaller pieces, so that few sets are held at once."""
@@ -192,7 +195,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     """Whole sets of the pairs (key, hub) held against each other.
 
     Adds n and hub_n (sizes), common (size of the intersection) and extra:
-    the first shingles of key that hub lacks, as many as ``_left_over`` needs.
+    32 bits of each of the first shingles of key that hub lacks, as many as
+    ``_left_over`` needs.
     """
     p, q = threshold.numerator, threshold.denominator
 
@@ -207,16 +211,61 @@ def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
                 # A set linked with x has t * len(x) of its shingles, and no
                 # more than `common` of those in the hub.  All but one less
                 # than the rest can be left out of the search for a shared one.
-                extras.append(extra[:len(extra) + 1 - max(1, -(-p * len(x) // q) - common)])
+                extras.append(extra[:len(extra) + 1 - max(1, -(-p * len(x) // q) - common)].astype(np.int32))
             n, hub_n, common = np.array(sizes, np.int64).reshape(-1, 3).T
-            yield pa.record_batch([batch["key"], batch["hub"], n, hub_n, common, pa.array(extras, pa.list_(pa.int64()))],
+            yield pa.record_batch([batch["key"], batch["hub"], n, hub_n, common, pa.array(extras, pa.list_(pa.int32()))],
                                   names=["key", "hub", "n", "hub_n", "common", "extra"])
 
     pairs = stored(pairs, "pairs")
     side = lambda key, value: _picked(sets, pairs.select(F.col(key).alias("key"))).select(
         F.col("key").alias(key), F.col("shingles").alias(value))
     return (pairs.join(side("key", "x"), "key").join(side("hub", "y"), "hub").select("key", "hub", "x", "y").mapInArrow(
-        trimmed(run), "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<bigint>"))
+        trimmed(run), "key bigint, hub bigint, n bigint, hub_n bigint, common bigint, extra array<int>"))
+
+
+def _sharing(threshold: Fraction) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For applyInArrow: pairs of sets around a hub that share some of ``extra``.
+
+    Returns hub, key, other, shared (how many of these shingles) and needed
+    (how many it takes until the pair may reach the threshold).
+    """
+    p, q = threshold.numerator, threshold.denominator
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).combine_chunks()
+        hub, parts = group["hub"][0].as_py(), group["parts"][0].as_py()
+        key, n, common, component, outside = (
+            group[x].to_numpy() for x in ("key", "n", "common", "component", "outside"))
+        sizes = group["extra"].combine_chunks().value_lengths().to_numpy()
+        shingles = group["extra"].combine_chunks().flatten().to_numpy()
+        ends = np.append(0, np.cumsum(sizes))
+        owners = np.repeat(np.arange(len(key)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        low, high = (np.searchsorted(shingles[order], shingles, side) for side in ("left", "right"))
+        met = np.where(outside[owners], high - low, 0)
+        owners_met = owners[order]
+        left_out = np.maximum(0, -(-p * n // q) - common - 1)  # `extra` leaves out a few shingles, which may be shared
+        work = np.diff(np.append(0, np.cumsum(met))[ends]) + len(key)
+        for a, b in runs_of(work.tolist(), 1 << 20):
+            at = slice(ends[a], ends[b])
+            steps = np.arange(met[at].sum()) - np.repeat(np.cumsum(met[at]) - met[at], met[at])
+            others = owners_met[np.repeat(low[at], met[at]) + steps]
+            shared = np.bincount(np.repeat(owners[at] - a, met[at]) * len(key) + others, minlength=1)
+            pairs = np.flatnonzero(shared)
+            x, y, shared = pairs // len(key) + a, pairs % len(key), shared[pairs]
+            least = -(-(n[x] + n[y]) * p // (p + q))
+            # What two sets share lies in the hub or outside it, which bounds it twice.
+            inside = np.minimum(common[x], common[y])
+            needed = least - inside - left_out[x] - left_out[y]
+            good = (component[x] != component[y]) & (~outside[y] | (key[x] < key[y]))
+            good &= inside + np.minimum(n[x] - common[x], n[y] - common[y]) >= least
+            if parts == 1:  # otherwise the other groups of the hub count as well
+                good &= shared >= needed
+            x, y = x[good], y[good]
+            yield pa.record_batch([pa.array([hub] * len(x), pa.int64()), key[x], key[y], shared[good], needed[good]],
+                                  names=["hub", "key", "other", "shared", "needed"])
+
+    return run
 
 
 def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> DataFrame:
@@ -235,19 +284,16 @@ def _left_over(compared: DataFrame, found: DataFrame, threshold: Fraction) -> Da
         (F.coalesce("key_component", "key") != F.coalesce("hub_component", "hub")).alias("outside")), "compared")
     outside = around.where("outside").select(
         "hub", F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("common").alias("other_common"),
-        F.col("extra").alias("other_extra"), F.col("component").alias("other_component"))
-    # What two sets share lies in the hub or outside it, which bounds it twice.
-    at_most = "least(common, other_common) + least(n - common, other_n - other_common)"
-    by_shingle = around.select("hub", "key", "component", "n", "common", F.explode("extra").alias("shingle")).join(
-        outside.select("hub", "other", "other_component", "other_n", "other_common",
-                       F.explode("other_extra").alias("shingle")),
-        ["hub", "shingle"]).where(f"component != other_component and ({at_most}) * {p + q} >= (n + other_n) * {p}")
-    # `extra` leaves out a few shingles, which may be shared as well.
-    left_out = " + ".join(f"greatest(0, ({n} * {p} + {q - 1}) div {q} - {common} - 1)"
-                          for n, common in (("n", "common"), ("other_n", "other_common")))
-    by_shingle = (by_shingle.groupBy("hub", "key", "other", "n", "common", "other_n", "other_common")
-                  .agg(F.count("*").alias("shared"))
-                  .where(f"(shared + {left_out} + least(common, other_common)) * {p + q} >= (n + other_n) * {p}"))
+        F.col("component").alias("other_component"))
+    # The shingles around a hub travel packed by set, and meet in as many groups as they fill.
+    hubs = around.groupBy("hub").agg(
+        F.expr(f"1 + sum(size(extra)) div {HUB_SHINGLES}").alias("parts"), F.max("outside").alias("any_outside"),
+        (F.min("component") != F.max("component")).alias("several")).where("any_outside and several")
+    dealt = around.join(hubs.select("hub", "parts"), "hub").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    dealt = dealt.withColumn("extra", F.expr("filter(extra, x -> pmod(x, parts) = part)")).where("size(extra) > 0")
+    by_shingle = (dealt.groupBy("hub", "part")
+                  .applyInArrow(_sharing(threshold), "hub bigint, key bigint, other bigint, shared bigint, needed bigint")
+                  .groupBy("hub", "key", "other", "needed").agg(F.sum("shared").alias("shared")).where("shared >= needed"))
     least, most = f"(other_n * {p} + {q - 1}) div {q}", f"other_common * {p + q} div {p} - other_n"
     by_size = around.select("hub", "key", "component", "n", "common").join(
         outside.where(f"{least} <= {most}").select(

@@ -9,6 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from granary.llm import near_copies as N
 from granary.llm.components import connected_components
 from granary.llm.documents import texts
 from granary.llm.near_copies import near_copies, signatures
@@ -74,6 +75,27 @@ def test_similar_sets_share_a_signature(n):
             assert np.intersect1d(signatures(np.sort(a), Fraction(4, 5)), signatures(np.sort(b), Fraction(4, 5))).size
 
 
+@pytest.mark.parametrize("most", [1 << 18, 500])
+def test_sets_around_a_hub_are_sent_packed(spark, monkeypatch, capsys, most):
+    monkeypatch.setattr(N, "HUB_SHINGLES", most)
+    rng = np.random.default_rng(8)
+    hub = rng.choice(10**12, 100, replace=False)
+    sets = {1: hub}
+    for first in range(2, 42, 4):
+        # Four sets that are linked with each other, but share half of the hub only.
+        base = np.concatenate([hub[:50], rng.choice(10**12, 50, replace=False)])
+        sets |= {first + i: np.concatenate([np.delete(base, slice(50 + 3 * i, 53 + 3 * i)), [first + i]]) for i in range(4)}
+    rows = [(key, np.sort(x).astype(np.uint64).tobytes()) for key, x in sets.items()]
+    pairs = spark.createDataFrame([(key, 1) for key in sets if key != 1], "key bigint, hub bigint")
+    compared = N._compared(pairs, spark.createDataFrame(rows, "key bigint, shingles binary"), Fraction(4, 5))
+    left = N._left_over(compared, spark.createDataFrame([], "node bigint, component bigint"), Fraction(4, 5))
+    found = set(map(tuple, left.collect()))
+    assert found == {(b, a) for a in sets for b in sets if 1 < a < b and (a - 2) // 4 == (b - 2) // 4}
+    left.explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "explode(extra" not in plan
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(texts(odd_docs)).collect()}
     assert got == {1: (0, 1), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (1, 6), 7: (1, 7), None: (1, 8), 8: (1, 8)}
